@@ -8,10 +8,18 @@ folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
 
-from tendero.operators import normalize, transcripts
-from tendero.plans import views
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tendero.operators import (constraints, insert_ignore, integrity, normalize, profiling,
+                               transcripts)
+from tendero.plans import load, repair, views
+from tendero.schema import SPECS, STORED
+from tendero.session import fresh_dir
+from tendero.sources import staging_csv
+from tendero.sources.stored import StoredTables
 from tendero.sources.tables import read_table
 
 
@@ -128,3 +136,213 @@ def call_mining_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_call_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transcripts.first_call_per_user(_t(spark, tables_dir, "llamadas"))
+
+
+# --- profiling -------------------------------------------------------------
+
+def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.null_profile(_t(spark, tables_dir, "usuarios"))
+
+
+def incomplete_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.incomplete_rows(_t(spark, tables_dir, "usuarios"))
+
+
+def still_incomplete_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.still_incomplete(repair.backfill_users(_t(spark, tables_dir, "usuarios"),
+                                                            _t(spark, tables_dir, "llamadas")))
+
+
+def shared_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.shared_emails(_t(spark, tables_dir, "usuarios"))
+
+
+RAW_TABLES = ("usuarios", "llamadas", "pedidos", "detalle_pedido", "productos", "categorias",
+              "respuestas_api")
+
+
+def repeated_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated first-column keys and exact repeated rows of every raw table."""
+    parts = [profiling.repeated_keys(_t(spark, tables_dir, n), n) for n in RAW_TABLES]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts at each stage of extraction and loading."""
+    usuarios = _t(spark, tables_dir, "usuarios")
+    llamadas = _t(spark, tables_dir, "llamadas")
+    pedidos = _t(spark, tables_dir, "pedidos")
+    detalle = _t(spark, tables_dir, "detalle_pedido")
+    productos = _t(spark, tables_dir, "productos")
+    incomplete = profiling.incomplete_rows(usuarios)
+    with_call = (incomplete.select("usuario_id").distinct()
+                 .join(llamadas.select("usuario_id"), "usuario_id", "left_semi"))
+    return profiling.stage_counts([
+        ("usuarios", usuarios), ("pedidos", pedidos), ("detalle_pedido", detalle),
+        ("productos", productos), ("categorias", _t(spark, tables_dir, "categorias")),
+        ("usuarios_incompletos", incomplete),
+        ("usuarios_con_llamada", with_call),
+        ("usuarios_aun_incompletos",
+         profiling.still_incomplete(repair.backfill_users(usuarios, llamadas))),
+        ("pedidos_descartados", integrity.discarded_orders(pedidos, usuarios)),
+        ("detalles_descartados", integrity.discarded_lines(detalle, pedidos, usuarios, productos)),
+    ])
+
+
+# --- repair ----------------------------------------------------------------
+
+def backfill_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repair.backfill_users(_t(spark, tables_dir, "usuarios"), _t(spark, tables_dir, "llamadas"))
+
+
+def repair_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair and clean all users, stage them as CSV and return them.
+
+    The repaired users are checkpointed once; the staged CSV folder (under
+    the work folder) and the returned frame both read that checkpoint.
+    """
+    repaired = repair.repair_users(_t(spark, tables_dir, "usuarios"),
+                                   _t(spark, tables_dir, "llamadas"))
+    users = repaired.users.checkpoint()
+    staging_csv.write_csv(users, f"{fresh_dir(spark, 'staged')}/usuarios")
+    return users
+
+
+def repair_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repair.repair_coverage(_t(spark, tables_dir, "usuarios"), _t(spark, tables_dir, "llamadas"))
+
+
+def customer_summary_repaired(spark: SparkSession, tables_dir: str) -> DataFrame:
+    users = repair.repair_users(_t(spark, tables_dir, "usuarios"),
+                                _t(spark, tables_dir, "llamadas")).users
+    return views.customer_summary(users, _t(spark, tables_dir, "pedidos"))
+
+
+# --- referential integrity and column rules --------------------------------
+
+def orders_with_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.orders_with_user(_t(spark, tables_dir, "pedidos"), _t(spark, tables_dir, "usuarios"))
+
+
+def discarded_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.discarded_orders(_t(spark, tables_dir, "pedidos"), _t(spark, tables_dir, "usuarios"))
+
+
+def lines_with_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.lines_with_parents(_t(spark, tables_dir, "detalle_pedido"),
+                                        _t(spark, tables_dir, "pedidos"),
+                                        _t(spark, tables_dir, "usuarios"),
+                                        _t(spark, tables_dir, "productos"))
+
+
+def discarded_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.discarded_lines(_t(spark, tables_dir, "detalle_pedido"),
+                                     _t(spark, tables_dir, "pedidos"),
+                                     _t(spark, tables_dir, "usuarios"),
+                                     _t(spark, tables_dir, "productos"))
+
+
+def orphan_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.orphan_audit({n: _t(spark, tables_dir, n) for n in
+                                   ("pedidos", "usuarios", "detalle_pedido", "productos",
+                                    "categorias")})
+
+
+def _violations(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Rule violations of a raw table; the violating rows are quarantined
+    with their rules under the work folder first."""
+    spec = SPECS[name]
+    parents = ({"categoria_id": _t(spark, tables_dir, "categorias").select("categoria_id")}
+               if name == "productos" else None)
+    folder = f"{fresh_dir(spark, 'cuarentena')}/{name}"
+    constraints.quarantine(_t(spark, tables_dir, name), spec, parents).write.parquet(folder)
+    return (spark.read.parquet(folder)
+            .select(spec.primary_key, F.explode("reglas").alias("regla")).distinct())
+
+
+def constraint_violations_categorias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _violations(spark, tables_dir, "categorias")
+
+
+def constraint_violations_productos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _violations(spark, tables_dir, "productos")
+
+
+def constraint_violations_usuarios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _violations(spark, tables_dir, "usuarios")
+
+
+def constraint_violations_pedidos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _violations(spark, tables_dir, "pedidos")
+
+
+def constraint_violations_detalle_pedido(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _violations(spark, tables_dir, "detalle_pedido")
+
+
+# --- first-row-wins insertion and loading ----------------------------------
+
+def insert_ignore_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users a load into an empty table inserts: by id, then e-mail, then
+    the other columns; any repeat of an id or e-mail is skipped."""
+    spec = SPECS["usuarios"]
+    batch = _t(spark, tables_dir, "usuarios").distinct()
+    order = ["usuario_id", "email"] + [c for c in spec.columns if c not in ("usuario_id", "email")]
+    return insert_ignore.insert_ignore(batch, ["usuario_id", "email"], insert_ignore.ordering(order))
+
+
+def insert_ignore_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories a load into an empty table inserts, id or name repeats skipped."""
+    spec = SPECS["categorias"]
+    batch = _t(spark, tables_dir, "categorias").distinct()
+    return insert_ignore.insert_ignore(batch, ["categoria_id", "nombre"],
+                                       insert_ignore.ordering(spec.columns))
+
+
+def _shop_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {s.name: _t(spark, tables_dir, s.name) for s in STORED}
+
+
+def load_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the five tables into new, empty stored tables and report."""
+    return load.load_all(spark, _shop_tables(spark, tables_dir), fresh_dir(spark, "tienda")).report
+
+
+def reload_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load that stops after usuarios, then the resumed load's report."""
+    root = fresh_dir(spark, "tienda")
+    load.load_all(spark, _shop_tables(spark, tables_dir), root, stop_after="usuarios")
+    return load.load_all(spark, _shop_tables(spark, tables_dir), root).report
+
+
+def _loaded(spark: SparkSession, tables_dir: str) -> StoredTables:
+    return load.load_all(spark, _shop_tables(spark, tables_dir), fresh_dir(spark, "tienda")).stored
+
+
+def monthly_orders_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stored = _loaded(spark, tables_dir)
+    return views.monthly_orders(stored.read("pedidos"), stored.read("detalle_pedido"))
+
+
+def sales_by_category_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stored = _loaded(spark, tables_dir)
+    return views.sales_by_category(stored.read("pedidos"), stored.read("detalle_pedido"),
+                                   stored.read("productos"), stored.read("categorias"))
+
+
+# --- staged CSV ------------------------------------------------------------
+
+SHOP_TABLES = ("usuarios", "pedidos", "detalle_pedido", "productos", "categorias")
+
+
+def export_staging_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the five shop tables as CSV folders and report rows written."""
+    root = fresh_dir(spark, "staged")
+    return staging_csv.export_tables({n: _t(spark, tables_dir, n) for n in SHOP_TABLES}, root)
+
+
+def import_staging_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage usuarios as CSV, then read it back by header name, typed."""
+    folder = f"{fresh_dir(spark, 'staged')}/usuarios"
+    staging_csv.write_csv(_t(spark, tables_dir, "usuarios"), folder)
+    return staging_csv.read_csv(spark, folder, SPECS["usuarios"].schema)

@@ -43,6 +43,17 @@ def title_case(df: DataFrame, cols: Iterable[str] = TITLED) -> DataFrame:
     return _apply(df, cols, text.title_case)
 
 
+#: Per column, the composed cleaning of ``clean_users``; other columns pass.
+CLEANING = {
+    "nombre": lambda c: text.title_case(text.squeeze_ws(c)),
+    "apellido": lambda c: text.title_case(text.squeeze_ws(c)),
+    "email": lambda c: text.normalize_email(text.squeeze_ws(c)),
+    "telefono": lambda c: text.normalize_phone(text.squeeze_ws(c)),
+    "ciudad": lambda c: text.title_case(text.squeeze_ws(c)),
+    "genero": lambda c: text.normalize_gender(text.squeeze_ws(c)),
+}
+
+
 def clean_users(df: DataFrame) -> DataFrame:
     """Squeeze whitespace, then normalize e-mail, gender and phone, then
     title-case names and city, each on the result of the one before."""
