@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendero.schema import TableSpec
+from tendero.schema import SPECS, TableSpec
 
 
 def rule_predicates(spec: TableSpec) -> list[tuple[str, Column]]:
@@ -55,3 +55,29 @@ def violations(df: DataFrame, spec: TableSpec,
     key = spec.primary_key
     return (quarantine(df, spec, parents)
             .select(key, F.explode("reglas").alias("regla")).distinct())
+
+
+def _violations_sql(spec: TableSpec, parent_sql: dict[str, str] | None = None) -> str:
+    """DuckDB statement of the violations of ``spec``'s table."""
+    ranges = {"precio": "precio < 0", "costo": "costo < 0", "edad": "edad < 0 OR edad > 120",
+              "cantidad": "cantidad <= 0", "precio_unitario": "precio_unitario < 0"}
+    preds = [(f"no_nulo:{c}", f"{c} IS NULL") for c in spec.not_null]
+    preds += [(f"longitud:{c}", f"length(rtrim({c}, ' ')) > {n}") for c, n in spec.max_length.items()]
+    preds += [(f"rango:{c}", ranges[c]) for c in spec.ranges]
+    preds += [(f"padre:{c}", f"{c} IS NOT NULL AND {c} NOT IN ({q})")
+              for c, q in (parent_sql or {}).items()]
+    key = spec.primary_key
+    return " UNION ".join(f"SELECT {key}, '{rule}' AS regla FROM {spec.name} WHERE {pred}"
+                          for rule, pred in preds)
+
+
+#: DuckDB statements of the per-table rule violations, used to test them.
+CONSTRAINT_VIOLATIONS_SQL = {
+    "categorias": _violations_sql(SPECS["categorias"]),
+    "productos": _violations_sql(
+        SPECS["productos"],
+        {"categoria_id": "SELECT categoria_id FROM categorias WHERE categoria_id IS NOT NULL"}),
+    "usuarios": _violations_sql(SPECS["usuarios"]),
+    "pedidos": _violations_sql(SPECS["pedidos"]),
+    "detalle_pedido": _violations_sql(SPECS["detalle_pedido"]),
+}

@@ -23,7 +23,7 @@ def filter_by_parent(child: DataFrame, parent: DataFrame, key: str,
     """Child rows whose ``key`` is not null and matches a parent row."""
     parent_key = parent_key or key
     parents = parent.select(F.col(parent_key).alias(key))
-    return child.join(parents, key, "left_semi")
+    return child.join(parents, key, "left_semi").select(*child.columns)
 
 
 def orders_with_user(pedidos: DataFrame, usuarios: DataFrame) -> DataFrame:
@@ -32,7 +32,8 @@ def orders_with_user(pedidos: DataFrame, usuarios: DataFrame) -> DataFrame:
 
 def discarded_orders(pedidos: DataFrame, usuarios: DataFrame) -> DataFrame:
     """Orders without a known user, with ``motivo``."""
-    missing = pedidos.join(usuarios.select("usuario_id"), "usuario_id", "left_anti")
+    missing = pedidos.join(usuarios.select("usuario_id"), "usuario_id", "left_anti") \
+        .select(*pedidos.columns)
     motivo = F.when(F.col("usuario_id").isNull(), "usuario_nulo").otherwise("usuario_desconocido")
     return missing.select("pedido_id", "usuario_id", motivo.alias("motivo"))
 
@@ -87,3 +88,49 @@ def orphan_audit(tables: dict[str, DataFrame]) -> DataFrame:
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+#: DuckDB statement of orders_with_user, used to test it.
+ORDERS_WITH_USER_SQL = """
+SELECT p.* FROM pedidos p
+WHERE p.usuario_id IN (SELECT usuario_id FROM usuarios WHERE usuario_id IS NOT NULL)
+"""
+
+#: DuckDB statement of discarded_orders, used to test it.
+DISCARDED_ORDERS_SQL = """
+SELECT pedido_id, usuario_id,
+       CASE WHEN usuario_id IS NULL THEN 'usuario_nulo' ELSE 'usuario_desconocido' END AS motivo
+FROM pedidos p
+WHERE p.usuario_id IS NULL
+   OR p.usuario_id NOT IN (SELECT usuario_id FROM usuarios WHERE usuario_id IS NOT NULL)
+"""
+
+_KEPT_ORDERS = f"SELECT pedido_id FROM ({ORDERS_WITH_USER_SQL})"
+
+#: DuckDB statement of lines_with_parents, used to test it.
+LINES_WITH_PARENTS_SQL = f"""
+SELECT d.* FROM detalle_pedido d
+WHERE d.pedido_id IN ({_KEPT_ORDERS})
+  AND d.producto_id IN (SELECT producto_id FROM productos WHERE producto_id IS NOT NULL)
+"""
+
+#: DuckDB statement of discarded_lines, used to test it.
+DISCARDED_LINES_SQL = f"""
+SELECT detalle_id, pedido_id, producto_id, motivo FROM (
+  SELECT d.*, CASE
+      WHEN d.pedido_id IS NULL OR d.pedido_id NOT IN (SELECT pedido_id FROM pedidos WHERE pedido_id IS NOT NULL)
+        THEN 'pedido_desconocido'
+      WHEN d.pedido_id NOT IN ({_KEPT_ORDERS}) THEN 'pedido_descartado'
+      WHEN d.producto_id IS NULL THEN 'producto_nulo'
+      WHEN d.producto_id NOT IN (SELECT producto_id FROM productos WHERE producto_id IS NOT NULL)
+        THEN 'producto_desconocido'
+    END AS motivo
+  FROM detalle_pedido d) WHERE motivo IS NOT NULL
+"""
+
+#: DuckDB statement of orphan_audit, used to test it.
+ORPHAN_AUDIT_SQL = " UNION ALL ".join(
+    f"""SELECT '{check}' AS chequeo, count(*) AS huerfanos, count(*) = 0 AS ok
+        FROM {child} c WHERE c.{key} IS NULL
+          OR c.{key} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)"""
+    for check, child, key, parent in AUDITED_LINKS)

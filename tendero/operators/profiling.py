@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendero.functions.text import normalize_email
-from tendero.schema import PROFILE_FIELDS
+from tendero.schema import PROFILE_FIELDS, USUARIOS
 
 
 def _stack(pairs: Sequence[tuple[str, Column]]) -> Column:
@@ -88,3 +88,43 @@ def shared_emails(usuarios: DataFrame) -> DataFrame:
             .agg(F.count_distinct("usuario_id").alias("usuarios"),
                  F.count(F.lit(1)).alias("filas"))
             .where(F.col("usuarios") >= 2))
+
+
+def _null_profile_sql() -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{c}' AS columna, count(*) AS filas, count(*) - count({c}) AS nulos FROM usuarios"
+        for c in USUARIOS.columns)
+
+
+#: DuckDB statement of null_profile over usuarios, used to test it.
+NULL_PROFILE_SQL = _null_profile_sql()
+
+#: DuckDB statement of incomplete_users, used to test it.
+INCOMPLETE_USERS_SQL = "SELECT * FROM usuarios WHERE " + " OR ".join(
+    f"{c} IS NULL" for c in PROFILE_FIELDS)
+
+# Unicode whitespace, as DuckDB character codes, for trimming e-mails.
+_WS_CODES = [9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, *range(8192, 8203),
+             8232, 8233, 8239, 8287, 12288]
+_WS_SQL = " || ".join(f"chr({c})" for c in _WS_CODES)
+
+#: DuckDB statement of shared_emails, used to test it.
+SHARED_EMAILS_SQL = f"""
+SELECT email, count(DISTINCT usuario_id) AS usuarios, count(*) AS filas
+FROM (SELECT usuario_id, trim(lower(email), {_WS_SQL}) AS email FROM usuarios
+      WHERE email IS NOT NULL)
+GROUP BY email HAVING count(DISTINCT usuario_id) >= 2
+"""
+
+_FIRST_COLUMNS = {"usuarios": "usuario_id", "llamadas": "llamada_id", "pedidos": "pedido_id",
+                  "detalle_pedido": "detalle_id", "productos": "producto_id",
+                  "categorias": "categoria_id", "respuestas_api": "respuesta_id"}
+
+#: DuckDB statement of repeated_keys, used to test it.
+REPEATED_KEYS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS tabla, count(*) AS filas, count(DISTINCT {k}) AS claves,
+          (SELECT count(*) FROM (SELECT {k} FROM {t} WHERE {k} IS NOT NULL
+                                 GROUP BY {k} HAVING count(*) >= 2)) AS claves_repetidas,
+          count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS filas_repetidas
+        FROM {t}"""
+    for t, k in _FIRST_COLUMNS.items())

@@ -87,3 +87,11 @@ def call_mining_stats(calls: DataFrame) -> DataFrame:
                        *[F.count(f"{f}_llamada").alias(f) for f in fields])
     stack = F.stack(F.lit(len(fields)), *[x for f in fields for x in (F.lit(f), F.col(f))])
     return counts.select(stack.alias("campo", "llamadas"), "total")
+
+
+#: DuckDB statement of first_call_per_user, used to test it.
+FIRST_CALL_PER_USER_SQL = """
+SELECT usuario_id, llamada_id, call_pos, transcripcion FROM (
+  SELECT *, row_number() OVER (PARTITION BY usuario_id ORDER BY call_pos, llamada_id) AS rn
+  FROM llamadas WHERE usuario_id IS NOT NULL) WHERE rn = 1
+"""
