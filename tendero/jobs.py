@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendero.operators import (constraints, insert_ignore, integrity, normalize, profiling,
-                               transcripts)
-from tendero.plans import load, repair, views
+                               subset, transcripts)
+from tendero.plans import extract, load, merge, repair, views
 from tendero.schema import SPECS, STORED
 from tendero.session import fresh_dir
-from tendero.sources import staging_csv
+from tendero.sources import landed, staging_csv
 from tendero.sources.stored import StoredTables
 from tendero.sources.tables import read_table
 
@@ -346,3 +346,93 @@ def import_staging_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = f"{fresh_dir(spark, 'staged')}/usuarios"
     staging_csv.write_csv(_t(spark, tables_dir, "usuarios"), folder)
     return staging_csv.read_csv(spark, folder, SPECS["usuarios"].schema)
+
+
+# --- samples, limits and pages ---------------------------------------------
+
+def sample_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return subset.sample_rows(_t(spark, tables_dir, "usuarios"), "usuario_id", 500, seed=42)
+
+
+def first_orders_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return subset.first_per_user_orders(_t(spark, tables_dir, "pedidos"), 2)
+
+
+def capped_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return subset.capped_orders(_t(spark, tables_dir, "usuarios"), _t(spark, tables_dir, "pedidos"))
+
+
+def capped_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    orders = capped_orders(spark, tables_dir)
+    return subset.capped_order_lines(orders, _t(spark, tables_dir, "detalle_pedido"))
+
+
+def product_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return subset.page(_t(spark, tables_dir, "productos"), "producto_id", 120, 0)
+
+
+def category_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return subset.page(_t(spark, tables_dir, "categorias"), "categoria_id", 15, 0)
+
+
+def extract_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract a linked sample, stage it as CSV and report rows per table."""
+    ex = extract.extract_subset(*[_t(spark, tables_dir, n) for n in SHOP_TABLES])
+    return staging_csv.export_tables(ex.frames(), fresh_dir(spark, "extracto"))
+
+
+# --- landed API responses --------------------------------------------------
+
+def failed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed.failed_requests(_t(spark, tables_dir, "respuestas_api"))
+
+
+def landed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed.landed_orders(_t(spark, tables_dir, "respuestas_api"))
+
+
+def landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed.landed_lines(_t(spark, tables_dir, "respuestas_api"))
+
+
+def landed_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed.landed_users(_t(spark, tables_dir, "respuestas_api"))
+
+
+def landed_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed.landed_calls(_t(spark, tables_dir, "respuestas_api"))
+
+
+def _stored_copy(spark: SparkSession, tables_dir: str, *names: str) -> StoredTables:
+    """Stored tables under the work folder holding the given raw tables."""
+    stored = StoredTables(spark, fresh_dir(spark, "tienda"))
+    for n in names:
+        stored.append(n, _t(spark, tables_dir, n))
+    return stored
+
+
+def insert_ignore_landed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge landed orders into a stored copy of pedidos; the inserted rows."""
+    stored = _stored_copy(spark, tables_dir, "pedidos")
+    inserted = merge.insert_ignore_landed_orders(
+        _t(spark, tables_dir, "respuestas_api"), stored.read("pedidos"),
+        _t(spark, tables_dir, "usuarios")).checkpoint()
+    stored.append("pedidos", inserted)
+    return inserted
+
+
+def insert_ignore_landed_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge landed users into a stored copy of usuarios; the inserted rows."""
+    stored = _stored_copy(spark, tables_dir, "usuarios")
+    inserted = merge.insert_ignore_landed_users(
+        _t(spark, tables_dir, "respuestas_api"), stored.read("usuarios")).checkpoint()
+    stored.append("usuarios", inserted)
+    return inserted
+
+
+def customer_summary_after_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pedidos = _t(spark, tables_dir, "pedidos")
+    usuarios = _t(spark, tables_dir, "usuarios")
+    inserted = merge.insert_ignore_landed_orders(_t(spark, tables_dir, "respuestas_api"),
+                                                 pedidos, usuarios)
+    return views.customer_summary(usuarios, pedidos.unionByName(inserted))
