@@ -407,7 +407,7 @@ def _stored_copy(spark: SparkSession, tables_dir: str, *names: str) -> StoredTab
     """Stored tables under the work folder holding the given raw tables."""
     stored = StoredTables(spark, fresh_dir(spark, "tienda"))
     for n in names:
-        stored.append(n, _t(spark, tables_dir, n))
+        stored.append(n, _t(spark, tables_dir, n), "inicial")
     return stored
 
 
@@ -417,7 +417,7 @@ def insert_ignore_landed_orders(spark: SparkSession, tables_dir: str) -> DataFra
     inserted = merge.insert_ignore_landed_orders(
         _t(spark, tables_dir, "respuestas_api"), stored.read("pedidos"),
         _t(spark, tables_dir, "usuarios")).checkpoint()
-    stored.append("pedidos", inserted)
+    stored.append("pedidos", inserted, "recibidos")
     return inserted
 
 
@@ -426,7 +426,7 @@ def insert_ignore_landed_users(spark: SparkSession, tables_dir: str) -> DataFram
     stored = _stored_copy(spark, tables_dir, "usuarios")
     inserted = merge.insert_ignore_landed_users(
         _t(spark, tables_dir, "respuestas_api"), stored.read("usuarios")).checkpoint()
-    stored.append("usuarios", inserted)
+    stored.append("usuarios", inserted, "recibidos")
     return inserted
 
 

@@ -1,24 +1,44 @@
 """The stored (target) tables: one Parquet folder per table under a root.
 
-Tables are created empty with their declared schema when absent, appended
-to, and read back with that schema. Appends go through Spark's file commit
-protocol: files become visible only when the write job commits, so a failed
-or interrupted write leaves no partial table behind. Optionally each table
-is also registered in the session catalog so SQL clients can query it.
+Every write to a stored table is a named batch (``lote``), kept as its own
+partition folder ``lote=<id>``. Writing a batch replaces that batch only
+(dynamic partition overwrite), so a retried or resumed write of the same
+batch never duplicates rows, and files become visible only when Spark's
+write job commits, so an interrupted write leaves no partial table behind.
+Readers see the union of all batches; a batch can be left out, which lets a
+retried batch compare itself with everything stored before it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tendero.schema import SPECS, STORED, TableSpec
 
+BATCH = "lote"
+
+
+def write_batch(rows: DataFrame, path: str, batch: str) -> None:
+    """Replace batch ``batch`` of the partitioned folder at ``path``."""
+    (rows.withColumn(BATCH, F.lit(batch)).write.partitionBy(BATCH).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(path))
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType,
+                 exclude: str | None = None) -> DataFrame:
+    full = T.StructType([*schema.fields, T.StructField(BATCH, T.StringType(), True)])
+    df = spark.read.schema(full).parquet(path)
+    if exclude is not None:
+        df = df.where(F.col(BATCH) != exclude)
+    return df.select(*[f.name for f in schema.fields])
+
 
 class StoredTables:
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database = database
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -26,17 +46,20 @@ class StoredTables:
     def ensure(self, specs: tuple[TableSpec, ...] = STORED) -> None:
         """Create every table that does not exist yet, empty and typed."""
         for spec in specs:
-            empty = self.spark.createDataFrame([], spec.schema)
-            empty.write.mode("ignore").parquet(self.path(spec.name))
-            if self.database:
-                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-                self.spark.catalog.createTable(f"{self.database}.{spec.name}",
-                                               path=self.path(spec.name), source="parquet",
-                                               schema=spec.schema)
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SPECS[name].schema).parquet(self.path(name))
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        spec = SPECS[name]
-        rows.select(*spec.columns).write.mode("append").parquet(self.path(name))
+            schema = T.StructType([*spec.schema.fields, T.StructField(BATCH, T.StringType(), True)])
+            (self.spark.createDataFrame([], schema).write.partitionBy(BATCH).mode("ignore")
+             .parquet(self.path(spec.name)))
+
+    def read(self, name: str, exclude_batch: str | None = None) -> DataFrame:
+        return read_batches(self.spark, self.path(name), SPECS[name].schema, exclude_batch)
+
+    def append(self, name: str, rows: DataFrame, batch: str) -> None:
+        """Write ``rows`` as batch ``batch`` of table ``name``."""
+        self.ensure((SPECS[name],))
+        write_batch(rows.select(*SPECS[name].columns), self.path(name), batch)
+
+    def register(self, database: str | None = None) -> None:
+        """Publish each stored table as a temporary view for SQL clients."""
+        for spec in STORED:
+            view = f"{database}_{spec.name}" if database else spec.name
+            self.read(spec.name).createOrReplaceTempView(view)
