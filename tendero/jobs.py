@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendero.operators import (constraints, insert_ignore, integrity, normalize, profiling,
+from tendero.operators import (approx, constraints, insert_ignore, integrity, normalize, profiling,
                                subset, transcripts)
 from tendero.plans import extract, load, merge, repair, views
 from tendero.schema import SPECS, STORED
@@ -21,6 +21,10 @@ from tendero.session import fresh_dir
 from tendero.sources import landed, staging_csv
 from tendero.sources.stored import StoredTables
 from tendero.sources.tables import read_table
+from tendero.streaming import landed_orders as landed_orders_stream
+from tendero.streaming import mine_calls as mine_calls_stream
+from tendero.streaming import monthly_orders as monthly_orders_stream
+from tendero.streaming import sources as stream_sources
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -436,3 +440,51 @@ def customer_summary_after_merge(spark: SparkSession, tables_dir: str) -> DataFr
     inserted = merge.insert_ignore_landed_orders(_t(spark, tables_dir, "respuestas_api"),
                                                  pedidos, usuarios)
     return views.customer_summary(usuarios, pedidos.unionByName(inserted))
+
+
+# --- approximate aggregates ------------------------------------------------
+
+def approx_monthly_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.monthly_distinct(_t(spark, tables_dir, "pedidos"))
+
+
+def approx_ticket_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.ticket_quantiles(_t(spark, tables_dir, "pedidos"))
+
+
+def approx_category_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.category_buyers(*[_t(spark, tables_dir, n) for n in
+                                    ("pedidos", "detalle_pedido", "productos", "categorias")])
+
+
+# --- streaming ---------------------------------------------------------------
+
+def stream_landed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream landed responses into a stored copy of pedidos until caught
+    up; the orders the stream inserted."""
+    root = fresh_dir(spark, "flujo-pedidos")
+    stored = _stored_copy(spark, tables_dir, "pedidos")
+    query = landed_orders_stream.merge_landed_orders_stream(
+        stream_sources.table_stream(spark, tables_dir, "respuestas_api"),
+        _t(spark, tables_dir, "usuarios"), stored, f"{root}/progreso", f"{root}/fallos")
+    query.awaitTermination()
+    return landed_orders_stream.stream_inserted_orders(stored)
+
+
+def stream_mine_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream calls until caught up; the first-call fields per user."""
+    root = fresh_dir(spark, "flujo-llamadas")
+    mine_calls_stream.first_call_mining_stream(
+        stream_sources.table_stream(spark, tables_dir, "llamadas"),
+        f"{root}/registro", f"{root}/progreso").awaitTermination()
+    return mine_calls_stream.current_first_call_fields(spark, f"{root}/registro")
+
+
+def stream_monthly_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream orders until caught up; the monthly report."""
+    root = fresh_dir(spark, "flujo-mensual")
+    monthly_orders_stream.monthly_orders_stream(
+        stream_sources.table_stream(spark, tables_dir, "pedidos"),
+        _t(spark, tables_dir, "detalle_pedido"), f"{root}/parciales",
+        f"{root}/progreso").awaitTermination()
+    return monthly_orders_stream.current_monthly_orders(spark, f"{root}/parciales")

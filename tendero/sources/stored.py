@@ -27,11 +27,15 @@ def write_batch(rows: DataFrame, path: str, batch: str) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType,
-                 exclude: str | None = None) -> DataFrame:
+                 exclude: str | None = None, prefix: str | None = None) -> DataFrame:
+    """Rows of every batch at ``path``, leaving out batch ``exclude`` or
+    keeping only batches whose name starts with ``prefix``."""
     full = T.StructType([*schema.fields, T.StructField(BATCH, T.StringType(), True)])
     df = spark.read.schema(full).parquet(path)
     if exclude is not None:
         df = df.where(F.col(BATCH) != exclude)
+    if prefix is not None:
+        df = df.where(F.col(BATCH).startswith(prefix))
     return df.select(*[f.name for f in schema.fields])
 
 
@@ -50,8 +54,10 @@ class StoredTables:
             (self.spark.createDataFrame([], schema).write.partitionBy(BATCH).mode("ignore")
              .parquet(self.path(spec.name)))
 
-    def read(self, name: str, exclude_batch: str | None = None) -> DataFrame:
-        return read_batches(self.spark, self.path(name), SPECS[name].schema, exclude_batch)
+    def read(self, name: str, exclude_batch: str | None = None,
+             batch_prefix: str | None = None) -> DataFrame:
+        return read_batches(self.spark, self.path(name), SPECS[name].schema, exclude_batch,
+                            batch_prefix)
 
     def append(self, name: str, rows: DataFrame, batch: str) -> None:
         """Write ``rows`` as batch ``batch`` of table ``name``."""
