@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tendero.operators import (approx, constraints, insert_ignore, integrity, normalize, profiling,
                                subset, transcripts)
-from tendero.plans import extract, load, merge, repair, views
+from tendero.plans import extract, load, merge, refresh, repair, views
 from tendero.schema import SPECS, STORED
 from tendero.session import fresh_dir
 from tendero.sources import landed, staging_csv
@@ -488,3 +488,11 @@ def stream_monthly_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
         _t(spark, tables_dir, "detalle_pedido"), f"{root}/parciales",
         f"{root}/progreso").awaitTermination()
     return monthly_orders_stream.current_monthly_orders(spark, f"{root}/parciales")
+
+
+# --- nightly refresh ---------------------------------------------------------
+
+def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nightly refresh into new stored tables; a summary of each step."""
+    raw = {n: _t(spark, tables_dir, n) for n in RAW_TABLES}
+    return refresh.refresh_all(spark, raw, fresh_dir(spark, "tienda")).summary

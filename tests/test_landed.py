@@ -155,3 +155,29 @@ def test_customer_summary_after_merge_keeps_counts(spark, sf001):
     after = {(r[0], r[1]): r[5] for r in rows_of(jobs.customer_summary_after_merge(spark, sf001))}
     assert all(after[k] >= v for k, v in before.items())
     assert sum(after.values()) > sum(before.values())
+
+
+def test_fetch_by_key_with_a_made_up_transport(spark):
+    from tendero.sources import fetch
+    seen = []
+
+    # Made-up API answers for the test: key 3 fails, key 4 times out.
+    def transport(url):
+        seen.append(url)
+        k = int(url.rsplit("/", 1)[1])
+        if k == 3:
+            return 500, '{"error": "x"}', "HTTP 500"
+        if k == 4:
+            raise TimeoutError("slow")
+        return 200, '{"data": [{"llamada_id": %d, "usuario_id": %d}]}' % (k * 10, k), None
+
+    keys = spark.createDataFrame([(1,), (2,), (2,), (3,), (4,), (None,)], "usuario_id long")
+    got = fetch.fetch_by_key(keys, "usuario_id", "http://x.invalid/llamadas/usuario/{key}",
+                             transport, partitions=2, pause_every=1, pause_seconds=0.0)
+    rows = {r["clave"]: r for r in got.collect()}
+    assert sorted(rows) == [1, 2, 3, 4]
+    assert rows[3]["estado_http"] == 500 and rows[4]["estado_http"] is None
+    assert "TimeoutError" in rows[4]["error"]
+    responses = fetch.as_responses(got, "llamadas", "usuario_id")
+    assert landed.landed_calls(responses).count() == 2
+    assert sorted(r["motivo"] for r in landed.failed_requests(responses).collect()) == ["error", "error"]

@@ -79,3 +79,18 @@ def test_stage_counts_are_consistent(spark, sf001):
     assert counts["pedidos_descartados"] == jobs.discarded_orders(spark, sf001).count()
     assert counts["detalles_descartados"] == jobs.discarded_lines(spark, sf001).count()
     assert len(counts) == 10
+
+
+def test_refresh_all_loads_clean_tables(spark, sf001):
+    from tendero.plans import refresh
+    from tendero.session import fresh_dir
+    raw = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in jobs.RAW_TABLES}
+    result = refresh.refresh_all(spark, raw, fresh_dir(spark, "test-refresh"))
+    summary = {(r[0], r[1]): r[2] for r in result.summary.collect()}
+    assert all(summary[("huerfanos", c)] == 0 for c in
+               ("pedidos_sin_usuario", "detalle_sin_pedido", "detalle_sin_producto",
+                "productos_sin_categoria"))
+    assert summary[("recibidos", "pedidos")] > 0 and summary[("recibidos", "usuarios")] > 0
+    users = result.loaded.stored.read("usuarios")
+    assert users.groupBy("usuario_id").count().where("count > 1").count() == 0
+    assert summary[("vista", "vista_pedidos_mensuales")] == spark.table("vista_pedidos_mensuales").count()
