@@ -154,15 +154,15 @@ def transcript_lines(text: Column) -> Column:
     return F.split(strip_ws(text), "\n", -1)
 
 
-def mined_fields(text: Column) -> dict[str, Column]:
-    """The seven ``*_llamada`` fields mined from a whole transcript.
-
-    Customer lines are visited in order; on each, the first rule that fires
-    wins; across lines the last firing wins, even when it writes null.
-    """
+def line_hits(text: Column) -> Column:
+    """The hit of every customer line of a transcript that fires, in order."""
     lines = F.filter(transcript_lines(text), is_customer_line)
-    hits = F.filter(F.transform(lines, line_hit), lambda h: h.isNotNull())
+    return F.filter(F.transform(lines, line_hit), lambda h: h.isNotNull())
+
 
+def fields_from_hits(hits: Column) -> dict[str, Column]:
+    """The seven ``*_llamada`` fields from a call's line hits: across lines
+    the last firing of a field wins, even when it writes null."""
     def last(field: str) -> Column:
         return F.try_element_at(F.filter(hits, lambda h: h["campo"] == field), F.lit(-1))
 

@@ -73,10 +73,10 @@ def insert_ignore(batch: DataFrame, keys: Sequence[str], order: Column,
         for k in keys:
             w = F.col(k).isNull() | (F.col(ORDER) == F.col(f"__min_{k}"))
             wins = w if wins is None else wins & w
-        winners = flagged.where(wins).select(*cols, ORDER).checkpoint()
+        decided = flagged.select(*cols, ORDER, wins.alias("__gana")).checkpoint()
+        winners = decided.where("__gana").select(*cols, ORDER)
         accepted.append(winners.select(*cols))
-        rest = cand.join(winners.select(ORDER), ORDER, "left_anti")
-        rest = _without_taken(rest, winners, keys).checkpoint()
+        rest = _without_taken(decided.where(~F.col("__gana")).select(*cols, ORDER), winners, keys)
         if rest.isEmpty():
             break
         cand = rest

@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 from tendero.functions import mining
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores before CPU-heavy work when the
+    input comes in fewer partitions (a single small file, say). Large
+    inputs already have at least that many splits and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def customer_lines(calls: DataFrame) -> DataFrame:
     """(llamada_id, linea, texto) for every line spoken by the customer.
 
@@ -61,10 +70,16 @@ def mine_city(lines: DataFrame) -> DataFrame:
 
 
 def mine_calls(calls: DataFrame) -> DataFrame:
-    """One row per call with the seven ``*_llamada`` fields."""
-    fields = mining.mined_fields(F.col("transcripcion"))
-    return calls.select("llamada_id", "usuario_id",
-                        *[fields[c].alias(c) for c in mining.MINED_COLUMNS])
+    """One row per call with the seven ``*_llamada`` fields.
+
+    The line hits are computed once per call in their own projection and
+    the seven fields are read from them, so each transcript is mined once.
+    """
+    hits = spread(calls).select("llamada_id", "usuario_id",
+                        mining.line_hits(F.col("transcripcion")).alias("__hits"))
+    fields = mining.fields_from_hits(F.col("__hits"))
+    return hits.select("llamada_id", "usuario_id",
+                       *[fields[c].alias(c) for c in mining.MINED_COLUMNS])
 
 
 def first_call_per_user(calls: DataFrame) -> DataFrame:
