@@ -36,11 +36,35 @@ def ordering(cols: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in cols])
 
 
-def _without_taken(batch: DataFrame, taken: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+#: Most distinct keys of a batch that are broadcast to probe stored keys.
+BROADCAST_KEYS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame | None:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows,
+    else None. The check reads at most ``max_rows + 1`` rows."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else None
+
+
+def _without_taken(batch: DataFrame, taken: DataFrame | None, keys: Sequence[str],
+                   probe: bool = False) -> DataFrame:
+    """``batch`` rows none of whose keys appears in ``taken``.
+
+    With ``probe``, a batch whose distinct keys are few (a landed batch
+    against a large stored table) broadcasts its keys to pick the taken ones
+    out of ``taken`` map-side, instead of shuffling every stored key; a
+    large batch uses a plain anti join.
+    """
     if taken is None:
         return batch
     for k in keys:
-        batch = batch.join(taken.select(k).where(F.col(k).isNotNull()).distinct(), k, "left_anti")
+        stored = taken.select(k).where(F.col(k).isNotNull())
+        if probe:
+            small = bounded_broadcast(batch.select(k).where(F.col(k).isNotNull()).distinct(),
+                                      BROADCAST_KEYS)
+            if small is not None:
+                stored = stored.join(small, k, "left_semi")
+        batch = batch.join(stored.distinct(), k, "left_anti")
     return batch
 
 
@@ -54,7 +78,7 @@ def insert_ignore(batch: DataFrame, keys: Sequence[str], order: Column,
     collides with nothing. The result has the columns of ``batch``.
     """
     cols = batch.columns
-    cand = _without_taken(batch, existing, keys).withColumn(ORDER, order)
+    cand = _without_taken(batch, existing, keys, probe=True).withColumn(ORDER, order)
     if len(keys) == 1:
         k = keys[0]
         firsts = (cand.where(F.col(k).isNotNull()).groupBy(k)
