@@ -202,13 +202,17 @@ def backfill_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repair_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repair and clean all users, stage them as CSV and return them.
 
-    The repaired users are checkpointed once; the staged CSV folder (under
-    the work folder) and the returned frame both read that checkpoint.
+    Users still missing a profile field after backfilling (before cleaning)
+    are reported next to the staged CSV. The repaired users are checkpointed
+    once; the staged CSV folder (under the work folder) and the returned
+    frame both read that checkpoint.
     """
     repaired = repair.repair_users(_t(spark, tables_dir, "usuarios"),
                                    _t(spark, tables_dir, "llamadas"))
     users = repaired.users.checkpoint()
-    staging_csv.write_csv(users, f"{fresh_dir(spark, 'staged')}/usuarios")
+    staged = fresh_dir(spark, "staged")
+    repaired.still_incomplete.write.parquet(f"{staged}/usuarios_aun_incompletos")
+    staging_csv.write_csv(users, f"{staged}/usuarios")
     return users
 
 
