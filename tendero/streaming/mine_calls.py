@@ -1,10 +1,12 @@
 """First-call mining kept current as recorded calls stream in.
 
-A streaming aggregate keeps, per user, the first call seen so far (lowest
-call_pos, then lowest llamada_id); in update mode each micro-batch emits only
-users whose first call changed. Those calls are mined and written as batch
-``flujo-<id>`` of a log; the current answer per user is the first call over
-the log. The result does not depend on arrival order or batch boundaries, a
+Each arriving call is mined as it streams in (a stateless projection), and
+a streaming aggregate keeps, per user, the mined fields of the first call
+seen so far (lowest call_pos, then lowest llamada_id). State therefore holds
+seven short fields per user, never a transcript. In update mode each
+micro-batch emits only users whose first call changed; they are written as
+batch ``flujo-<id>`` of a log, and the current answer per user is the first
+call over the log. The result does not depend on arrival order or batch boundaries, a
 call arriving after others of its user still wins when it comes first, and a
 restarted batch replaces its own earlier attempt.
 """
@@ -15,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tendero.functions.mining import MINED_COLUMNS
-from tendero.operators.transcripts import mine_calls
+from tendero.functions.mining import MINED_COLUMNS, fields_from_hits, line_hits
 from tendero.sources.stored import write_batch
 
 LOG_COLUMNS = ("usuario_id", "call_pos", "llamada_id", *MINED_COLUMNS)
@@ -24,13 +25,17 @@ LOG_COLUMNS = ("usuario_id", "call_pos", "llamada_id", *MINED_COLUMNS)
 
 def first_call_mining_stream(calls: DataFrame, log_dir: str, progress_dir: str,
                              trigger: dict | None = None) -> StreamingQuery:
-    firsts = (calls.groupBy("usuario_id")
-              .agg(F.min(F.struct("call_pos", "llamada_id", "transcripcion")).alias("c")))
+    hits = calls.select("usuario_id", "call_pos", "llamada_id",
+                        line_hits(F.col("transcripcion")).alias("__hits"))
+    fields = fields_from_hits(F.col("__hits"))
+    mined = hits.select("usuario_id", "call_pos", "llamada_id",
+                        *[fields[c].alias(c) for c in MINED_COLUMNS])
+    firsts = (mined.groupBy("usuario_id")
+              .agg(F.min(F.struct("call_pos", "llamada_id", *MINED_COLUMNS)).alias("c")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("usuario_id", "c.call_pos", "c.llamada_id", "c.transcripcion")
-        mined = mine_calls(changed).join(changed.select("llamada_id", "call_pos"), "llamada_id")
-        write_batch(mined.select(*LOG_COLUMNS), log_dir, f"flujo-{batch_id}")
+        changed = batch.select("usuario_id", "c.*")
+        write_batch(changed.select(*LOG_COLUMNS), log_dir, f"flujo-{batch_id}")
 
     return (firsts.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", progress_dir)
