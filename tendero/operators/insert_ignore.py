@@ -69,16 +69,22 @@ def _without_taken(batch: DataFrame, taken: DataFrame | None, keys: Sequence[str
 
 
 def insert_ignore(batch: DataFrame, keys: Sequence[str], order: Column,
-                  existing: DataFrame | None = None, max_rounds: int = 10_000) -> DataFrame:
+                  existing: DataFrame | None = None, max_rounds: int = 10_000,
+                  small_batch: bool = False) -> DataFrame:
     """Rows of ``batch`` that a sequential insert-or-skip would insert.
 
     ``order`` gives the insertion order and must be unique per batch row
     (deduplicate exact copies first, or add a unique tiebreak). ``existing``
     holds rows already stored; they take their keys first. A null key value
     collides with nothing. The result has the columns of ``batch``.
+
+    ``small_batch`` says the batch is usually far smaller than ``existing``
+    (a landed or streamed batch against a stored table): its keys are then
+    broadcast, after a size check, to pick the taken keys out of
+    ``existing`` without shuffling it.
     """
     cols = batch.columns
-    cand = _without_taken(batch, existing, keys, probe=True).withColumn(ORDER, order)
+    cand = _without_taken(batch, existing, keys, probe=small_batch).withColumn(ORDER, order)
     if len(keys) == 1:
         k = keys[0]
         firsts = (cand.where(F.col(k).isNotNull()).groupBy(k)
