@@ -4,7 +4,7 @@ Each rule is a function from a line Column to a Column, so it can run on an
 exploded table of lines or inside ``transform`` over a call's array of lines
 without leaving the JVM. A rule searches for the first (leftmost) hit in the
 line; patterns follow Python ``re`` semantics, rewritten for Java regex with
-Unicode classes. The rules and their order are the mining contract:
+Unicode classes. The rules, in the order they are tried on a line:
 
 1. phone   - fires only when the hit holds a valid 7-15 digit phone
 2. age     - ``Tengo N años`` (case-sensitive)

@@ -202,16 +202,16 @@ def backfill_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repair_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repair and clean all users, stage them as CSV and return them.
 
-    Users still missing a profile field after backfilling (before cleaning)
-    are reported next to the staged CSV. The repaired users are checkpointed
-    once; the staged CSV folder (under the work folder) and the returned
-    frame both read that checkpoint.
+    The backfilled users are checkpointed once, so calls are mined once;
+    the report of users still missing a profile field (before cleaning),
+    the staged CSV folder (under the work folder) and the returned cleaned
+    users all read that checkpoint.
     """
-    repaired = repair.repair_users(_t(spark, tables_dir, "usuarios"),
-                                   _t(spark, tables_dir, "llamadas"))
-    users = repaired.users.checkpoint()
+    backfilled = repair.backfill_users(_t(spark, tables_dir, "usuarios"),
+                                       _t(spark, tables_dir, "llamadas")).checkpoint()
     staged = fresh_dir(spark, "staged")
-    repaired.still_incomplete.write.parquet(f"{staged}/usuarios_aun_incompletos")
+    profiling.still_incomplete(backfilled).write.parquet(f"{staged}/usuarios_aun_incompletos")
+    users = normalize.clean_users(backfilled)
     staging_csv.write_csv(users, f"{staged}/usuarios")
     return users
 

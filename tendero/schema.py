@@ -3,7 +3,7 @@
 A spec holds what the stored table promises: its Spark schema, primary key,
 unique keys, NOT NULL columns, text length limits, range checks and column
 defaults. Loading, constraint checks and orphan audits are all driven from it.
-Table and column names are Spanish because they are the data contract.
+Table and column names are Spanish because the shop's data uses them.
 """
 
 from __future__ import annotations
