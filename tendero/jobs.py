@@ -500,3 +500,14 @@ def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nightly refresh into new stored tables; a summary of each step."""
     raw = {n: _t(spark, tables_dir, n) for n in RAW_TABLES}
     return refresh.refresh_all(spark, raw, fresh_dir(spark, "tienda")).summary
+
+
+def insert_ignore_landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge landed order lines into a stored copy of detalle_pedido; the
+    inserted rows."""
+    stored = _stored_copy(spark, tables_dir, "detalle_pedido")
+    inserted = merge.insert_ignore_landed_lines(
+        _t(spark, tables_dir, "respuestas_api"), stored.read("detalle_pedido"),
+        _t(spark, tables_dir, "pedidos"), _t(spark, tables_dir, "productos")).checkpoint()
+    stored.append("detalle_pedido", inserted, "recibidos")
+    return inserted

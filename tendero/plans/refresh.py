@@ -2,9 +2,10 @@
 current reports out.
 
 1. Landed responses are checked and parsed; failures are reported.
-2. Landed users and orders are merged into the raw tables without updating
-   (arrival order decides among landed copies); landed lines and calls that
-   convert fully are added.
+2. Landed users, orders and lines are merged into the raw tables without
+   updating (arrival order decides among landed copies; a line needs a
+   stored or newly merged order and a stored product); landed calls with
+   ids are added.
 3. Users are repaired from their first call and cleaned.
 4. All five tables are loaded under constraints into the stored tables
    (orphans discarded, invalid rows quarantined, key conflicts skipped).
@@ -42,9 +43,9 @@ def refresh_all(spark: SparkSession, raw: dict[str, DataFrame], target_root: str
     responses = raw["respuestas_api"]
     new_users = merge.insert_ignore_landed_users(responses, raw["usuarios"])
     new_orders = merge.insert_ignore_landed_orders(responses, raw["pedidos"], raw["usuarios"])
-    new_lines = (landed.landed_lines(responses).where(F.size("fallidas") == 0)
-                 .select(*SPECS["detalle_pedido"].columns)
-                 .join(raw["detalle_pedido"].select("detalle_id"), "detalle_id", "left_anti"))
+    new_lines = merge.insert_ignore_landed_lines(responses, raw["detalle_pedido"],
+                                                 raw["pedidos"].unionByName(new_orders),
+                                                 raw["productos"])
     new_calls = (landed.landed_calls(responses)
                  .where(F.col("llamada_id").isNotNull() & F.col("usuario_id").isNotNull())
                  .join(raw["llamadas"].select("llamada_id"), "llamada_id", "left_anti")

@@ -181,3 +181,23 @@ def test_fetch_by_key_with_a_made_up_transport(spark):
     responses = fetch.as_responses(got, "llamadas", "usuario_id")
     assert landed.landed_calls(responses).count() == 2
     assert sorted(r["motivo"] for r in landed.failed_requests(responses).collect()) == ["error", "error"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_merge_landed_lines(spark, folder):
+    src = f"{data_root()}/{folder}"
+    spec = SPECS["detalle_pedido"]
+    orders = {p["pedido_id"] for p in _records(folder, "pedidos")}
+    products = {p["producto_id"] for p in _records(folder, "productos")}
+    stored = {d["detalle_id"] for d in _records(folder, "detalle_pedido")}
+    keys: dict[str, set] = {}
+    batch = [r for r in L.typed(_records(folder, "respuestas_api"), "detalle_pedido", landed.LINE_RULES)
+             if not r["fallidas"] and not load_model.broken_rules(r, spec, keys)
+             and r["pedido_id"] in orders and r["producto_id"] in products]
+    want = []
+    for r in sorted(batch, key=_arrival):
+        if r["detalle_id"] not in stored:
+            stored.add(r["detalle_id"])
+            want.append(tuple(r[c] for c in spec.columns))
+    got = rows_of(jobs.insert_ignore_landed_lines(spark, src))
+    assert as_multiset(got) == as_multiset(want)
