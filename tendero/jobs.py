@@ -73,91 +73,111 @@ def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- cleaning of users -----------------------------------------------------
 
 def squeeze_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users with each whitespace run in their text profile fields made one space, trimmed."""
     return normalize.squeeze_whitespace(_t(spark, tables_dir, "usuarios"))
 
 
 def normalize_email(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's e-mail lower-cased and trimmed, not validated."""
     return normalize.normalize_email(
         _t(spark, tables_dir, "usuarios").select("usuario_id", "email"))
 
 
 def normalize_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's gender with the known spellings recoded to Femenino, Masculino or Otro."""
     return normalize.normalize_gender(
         _t(spark, tables_dir, "usuarios").select("usuario_id", "genero"))
 
 
 def normalize_phone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's phone reduced to 7-15 digits without extensions, else null."""
     return normalize.normalize_phone(
         _t(spark, tables_dir, "usuarios").select("usuario_id", "telefono"))
 
 
 def title_case_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users' first names, surnames and cities title-cased run of letters by run of letters."""
     return normalize.title_case(
         _t(spark, tables_dir, "usuarios").select("usuario_id", "nombre", "apellido", "ciudad"))
 
 
 def clean_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All users cleaned: whitespace, e-mail, gender, phone, then name and city case."""
     return normalize.clean_users(_t(spark, tables_dir, "usuarios"))
 
 
 # --- transcript mining -----------------------------------------------------
 
 def customer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The numbered lines of each call spoken by the customer."""
     return transcripts.customer_lines(_t(spark, tables_dir, "llamadas"))
 
 
 def mine_phone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phone stated on each customer line (first-hit rule), or null."""
     return transcripts.mine_phone(customer_lines(spark, tables_dir))
 
 
 def mine_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The age stated on each customer line as 'tengo N años', or null."""
     return transcripts.mine_age(customer_lines(spark, tables_dir))
 
 
 def mine_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gender stated on each customer line; short forms fire with no value."""
     return transcripts.mine_gender(customer_lines(spark, tables_dir))
 
 
 def mine_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first name and surname stated on each customer line, or nulls."""
     return transcripts.mine_name(customer_lines(spark, tables_dir))
 
 
 def mine_email(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first e-mail address on each customer line, lower-cased, or null."""
     return transcripts.mine_email(customer_lines(spark, tables_dir))
 
 
 def mine_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The city stated on each customer line, title-cased, or null."""
     return transcripts.mine_city(customer_lines(spark, tables_dir))
 
 
 def mine_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each call mined into the seven profile fields it states."""
     return transcripts.mine_calls(_t(spark, tables_dir, "llamadas"))
 
 
 def call_mining_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per profile field, how many calls yield it, out of all calls."""
     return transcripts.call_mining_stats(_t(spark, tables_dir, "llamadas"))
 
 
 def first_call_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's first recorded call (lowest call_pos, then llamada_id)."""
     return transcripts.first_call_per_user(_t(spark, tables_dir, "llamadas"))
 
 
 # --- profiling -------------------------------------------------------------
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and nulls of every users column, to see which fields need repair."""
     return profiling.null_profile(_t(spark, tables_dir, "usuarios"))
 
 
 def incomplete_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User rows missing at least one profile field; their ids drive call mining."""
     return profiling.incomplete_rows(_t(spark, tables_dir, "usuarios"))
 
 
 def still_incomplete_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User rows still missing a profile field after backfilling from calls."""
     return profiling.still_incomplete(repair.backfill_users(_t(spark, tables_dir, "usuarios"),
                                                             _t(spark, tables_dir, "llamadas")))
 
 
 def shared_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalized e-mails held by two or more users, since a load keeps only the first."""
     return profiling.shared_emails(_t(spark, tables_dir, "usuarios"))
 
 
@@ -196,6 +216,7 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- repair ----------------------------------------------------------------
 
 def backfill_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users with null profile fields filled from their first call, not cleaned."""
     return repair.backfill_users(_t(spark, tables_dir, "usuarios"), _t(spark, tables_dir, "llamadas"))
 
 
@@ -217,10 +238,12 @@ def repair_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repair_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per profile field, null rows before repair, after backfill and after cleaning."""
     return repair.repair_coverage(_t(spark, tables_dir, "usuarios"), _t(spark, tables_dir, "llamadas"))
 
 
 def customer_summary_repaired(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer value report over repaired and cleaned users."""
     users = repair.repair_users(_t(spark, tables_dir, "usuarios"),
                                 _t(spark, tables_dir, "llamadas")).users
     return views.customer_summary(users, _t(spark, tables_dir, "pedidos"))
@@ -229,14 +252,17 @@ def customer_summary_repaired(spark: SparkSession, tables_dir: str) -> DataFrame
 # --- referential integrity and column rules --------------------------------
 
 def orders_with_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose user exists."""
     return integrity.orders_with_user(_t(spark, tables_dir, "pedidos"), _t(spark, tables_dir, "usuarios"))
 
 
 def discarded_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders dropped for a null or unknown user, with the reason."""
     return integrity.discarded_orders(_t(spark, tables_dir, "pedidos"), _t(spark, tables_dir, "usuarios"))
 
 
 def lines_with_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines whose order kept its user and whose product exists."""
     return integrity.lines_with_parents(_t(spark, tables_dir, "detalle_pedido"),
                                         _t(spark, tables_dir, "pedidos"),
                                         _t(spark, tables_dir, "usuarios"),
@@ -244,6 +270,7 @@ def lines_with_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def discarded_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines dropped for a missing or discarded order or product, with the first reason."""
     return integrity.discarded_lines(_t(spark, tables_dir, "detalle_pedido"),
                                      _t(spark, tables_dir, "pedidos"),
                                      _t(spark, tables_dir, "usuarios"),
@@ -251,6 +278,7 @@ def discarded_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orphan rows on the four parent links of the raw shop tables."""
     return integrity.orphan_audit({n: _t(spark, tables_dir, n) for n in
                                    ("pedidos", "usuarios", "detalle_pedido", "productos",
                                     "categorias")})
@@ -269,22 +297,27 @@ def _violations(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def constraint_violations_categorias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category rows breaking the declared column rules, one row per rule."""
     return _violations(spark, tables_dir, "categorias")
 
 
 def constraint_violations_productos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product rows breaking the column rules or pointing to no category."""
     return _violations(spark, tables_dir, "productos")
 
 
 def constraint_violations_usuarios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User rows breaking the declared column rules, one row per rule."""
     return _violations(spark, tables_dir, "usuarios")
 
 
 def constraint_violations_pedidos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order rows breaking the declared column rules, one row per rule."""
     return _violations(spark, tables_dir, "pedidos")
 
 
 def constraint_violations_detalle_pedido(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order-line rows breaking the declared column rules, one row per rule."""
     return _violations(spark, tables_dir, "detalle_pedido")
 
 
@@ -328,11 +361,13 @@ def _loaded(spark: SparkSession, tables_dir: str) -> StoredTables:
 
 
 def monthly_orders_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly orders report over what a constrained load stores."""
     stored = _loaded(spark, tables_dir)
     return views.monthly_orders(stored.read("pedidos"), stored.read("detalle_pedido"))
 
 
 def sales_by_category_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales by category over what a constrained load stores."""
     stored = _loaded(spark, tables_dir)
     return views.sales_by_category(stored.read("pedidos"), stored.read("detalle_pedido"),
                                    stored.read("productos"), stored.read("categorias"))
@@ -359,27 +394,33 @@ def import_staging_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- samples, limits and pages ---------------------------------------------
 
 def sample_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A repeatable, seeded sample of 500 distinct users."""
     return subset.sample_rows(_t(spark, tables_dir, "usuarios"), "usuario_id", 500, seed=42)
 
 
 def first_orders_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """At most the first two distinct orders of every user, ranked."""
     return subset.first_per_user_orders(_t(spark, tables_dir, "pedidos"), 2)
 
 
 def capped_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users' first two orders in user order, cut at exactly 500 orders."""
     return subset.capped_orders(_t(spark, tables_dir, "usuarios"), _t(spark, tables_dir, "pedidos"))
 
 
 def capped_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the capped orders in order sequence, cut at exactly 500 lines."""
     orders = capped_orders(spark, tables_dir)
     return subset.capped_order_lines(orders, _t(spark, tables_dir, "detalle_pedido"))
 
 
 def product_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first page (120) of products by id."""
     return subset.page(_t(spark, tables_dir, "productos"), "producto_id", 120, 0)
 
 
 def category_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first page (15) of categories by id."""
     return subset.page(_t(spark, tables_dir, "categorias"), "categoria_id", 15, 0)
 
 
@@ -392,22 +433,27 @@ def extract_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- landed API responses --------------------------------------------------
 
 def failed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed API responses that yield no usable records, with the reason."""
     return landed.failed_requests(_t(spark, tables_dir, "respuestas_api"))
 
 
 def landed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed order records typed, with defaults and the fields that failed to convert."""
     return landed.landed_orders(_t(spark, tables_dir, "respuestas_api"))
 
 
 def landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed order-line records typed, with defaults and failed fields."""
     return landed.landed_lines(_t(spark, tables_dir, "respuestas_api"))
 
 
 def landed_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed user records typed, with the account-state default and failed fields."""
     return landed.landed_users(_t(spark, tables_dir, "respuestas_api"))
 
 
 def landed_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed call records, numbered by their position in the response."""
     return landed.landed_calls(_t(spark, tables_dir, "respuestas_api"))
 
 
@@ -439,6 +485,7 @@ def insert_ignore_landed_users(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def customer_summary_after_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer value report after merging newly landed orders."""
     pedidos = _t(spark, tables_dir, "pedidos")
     usuarios = _t(spark, tables_dir, "usuarios")
     inserted = merge.insert_ignore_landed_orders(_t(spark, tables_dir, "respuestas_api"),
@@ -449,14 +496,17 @@ def customer_summary_after_merge(spark: SparkSession, tables_dir: str) -> DataFr
 # --- approximate aggregates ------------------------------------------------
 
 def approx_monthly_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, estimated distinct orders and customers (within 5%)."""
     return approx.monthly_distinct(_t(spark, tables_dir, "pedidos"))
 
 
 def approx_ticket_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, estimated median and 90th percentile of order totals (within 1%)."""
     return approx.ticket_quantiles(_t(spark, tables_dir, "pedidos"))
 
 
 def approx_category_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, estimated distinct customers with delivered orders (within 5%)."""
     return approx.category_buyers(*[_t(spark, tables_dir, n) for n in
                                     ("pedidos", "detalle_pedido", "productos", "categorias")])
 
