@@ -561,3 +561,11 @@ def insert_ignore_landed_lines(spark: SparkSession, tables_dir: str) -> DataFram
         _t(spark, tables_dir, "pedidos"), _t(spark, tables_dir, "productos")).checkpoint()
     stored.append("detalle_pedido", inserted, "recibidos")
     return inserted
+
+
+def load_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the five tables into new stored tables; rows quarantined per
+    table and broken rule."""
+    root = fresh_dir(spark, "tienda")
+    load.load_all(spark, _shop_tables(spark, tables_dir), root)
+    return load.quarantine_summary(spark, f"{root}/cuarentena")
