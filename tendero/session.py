@@ -13,11 +13,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: adaptive execution (runtime coalescing,
-#: broadcast conversion and skew-join splitting), UTC dates and ANSI casts.
+#: broadcast conversion and skew-join splitting, also where splitting adds a
+#: shuffle), UTC dates and ANSI casts.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
 }
