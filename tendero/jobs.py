@@ -145,12 +145,12 @@ def mine_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mine_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each call mined into the seven profile fields it states."""
-    return transcripts.mine_calls(_t(spark, tables_dir, "llamadas"))
+    return transcripts.mine_calls(transcripts.spread(_t(spark, tables_dir, "llamadas")))
 
 
 def call_mining_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per profile field, how many calls yield it, out of all calls."""
-    return transcripts.call_mining_stats(_t(spark, tables_dir, "llamadas"))
+    return transcripts.call_mining_stats(transcripts.spread(_t(spark, tables_dir, "llamadas")))
 
 
 def first_call_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread rows over the cluster's cores before CPU-heavy work when the
     input comes in fewer partitions (a single small file, say). Large
     inputs already have at least that many splits and are left as they are.
+    Meant for a plain table scan: counting the partitions of a plan with a
+    shuffle would run that shuffle first.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
@@ -75,7 +77,7 @@ def mine_calls(calls: DataFrame) -> DataFrame:
     The line hits are computed once per call in their own projection and
     the seven fields are read from them, so each transcript is mined once.
     """
-    hits = spread(calls).select("llamada_id", "usuario_id",
+    hits = calls.select("llamada_id", "usuario_id",
                         mining.line_hits(F.col("transcripcion")).alias("__hits"))
     fields = mining.fields_from_hits(F.col("__hits"))
     return hits.select("llamada_id", "usuario_id",
