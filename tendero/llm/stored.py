@@ -1,0 +1,18 @@
+"""Intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tendero.session import fresh_dir
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write a table as Parquet under `spark.checkpoint.dir` and read it back.
+
+    Cuts lineage: executors lost later don't make it be computed again, and
+    what reads it shuffles it afresh, so that skewed joins can be split.
+    """
+    folder = fresh_dir(frame.sparkSession, name)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
