@@ -5,18 +5,26 @@ Each takes the session and the folder with one `<table>.parquet` per table.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendero.llm import byte_bpe
+from tendero.llm import byte_bpe, context_tree, language_id, toxicity, warc
+from tendero.llm.decontamination import contamination
+from tendero.llm.license_scan import license_scan
 from tendero.llm.quality_rules import quality
 from tendero.llm.simhash import near_duplicates
+from tendero.llm.stored import stored
 from tendero.llm.token_counts import token_count
+from tendero.llm.word_scores import unigram_scores
+from tendero.session import fresh_dir
 
 #: Longest training sequence, in tokens.
 MAX_TOKENS = 1024
+#: Capture time of pages, whose table has none.
+CAPTURED = "1970-01-01T00:00:00Z"
 
 
 def tokenizer_file(name: str) -> str:
@@ -58,3 +66,68 @@ def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(byte_bpe.packed(F.col("ids")), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def document_language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability under a byte model and a unigram word model.
+
+    The models learn from documents outside a seventh that is held out by id.
+    """
+    docs = documents(spark, tables_dir).select(
+        "doc_id", "text", (F.crc32(F.col("doc_id").cast("string")) % 7 == 2).alias("held_out"))
+    lengths = context_tree.train(docs.where("NOT held_out").select("text"))
+    bits = context_tree.code_length(F.col("text"), spark.sparkContext.broadcast(lengths))
+    scores = docs.select("doc_id", "held_out", bits.alias("bits")).groupBy("doc_id").agg(
+        F.first("held_out").alias("held_out"), (F.sum("bits") * -math.log10(2)).alias("score"))
+    base = unigram_scores(docs.select("doc_id", "text", (~F.col("held_out")).alias("training")))
+    return scores.join(base, "doc_id").select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's predicted language.
+
+    The model learns from documents outside a quarter that is held out by id.
+    """
+    docs = documents(spark, tables_dir).withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    model = language_id.train(docs.where("NOT held_out"))
+    return docs.select("doc_id", "held_out", language_id.language(F.col("text"), model).alias("p")).select(
+        "doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's expected toxicity grade, learnt from the labelled documents."""
+    docs = documents(spark, tables_dir)
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
+    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return docs.select("doc_id", toxicity.severity(F.col("text"), model).alias("s")).select("doc_id", "s.*")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page as WARC records and report each capture as read back."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select(
+        "page_id", "url", F.col("html").cast("binary").alias("payload"))
+    folder = fresh_dir(spark, "warc")
+    warc.write_warc(pages, folder, CAPTURED)
+    found = warc.captures(stored(warc.read_warc(spark, folder, payloads=False), "records"))
+    return found.select(
+        F.col("metadata.fields")["page-id"].cast("long").alias("page_id"),
+        "response.payload_bytes", "response.payload_digest",
+        F.col("response.type").alias("record_type"),
+        F.col("metadata.fields")["first-page-id"].cast("long").alias("refers_to"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document states."""
+    return documents(spark, tables_dir).select(
+        "doc_id", license_scan(F.col("text")).alias("found")).select("doc_id", "found.*")
+
+
+def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document benchmark items hold, and which items."""
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    found = contamination(documents(spark, tables_dir), benchmark)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
