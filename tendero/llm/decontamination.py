@@ -101,7 +101,8 @@ def shared_spans(docs: DataFrame, items: DataFrame, gram: int, window: int) -> D
     marks = stored(marks, "benchmark-marks")
     prints = docs.select("id", F.explode(winnowed(F.col("words"), gram, window)).alias("hash"))
     met = prints.join(marks.select(F.col("b.hash").alias("hash")), "hash", "left_semi")
-    touched = docs.join(met.select("id").distinct(), "id", "left_semi")
+    # stored, so that the planner knows how few they are before it moves any text
+    touched = docs.join(stored(met.select("id").distinct(), "touched"), "id", "left_semi")
     hits = (touched.select("id", F.explode(hit_contexts(F.col("words"), gram, window)).alias("d"))
             .join(marks, F.expr("d.hash = b.hash AND d.inside = b.inside")))
     before, after = shared_start(F.col("d.before"), F.col("b.before")), shared_start(
