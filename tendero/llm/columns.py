@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+#: Results that are held as Python objects.
+AT_ONCE = 256
+
 
 def column_function(prepare: Callable[[], Callable[[Any], Any]],
                     result: DataType) -> Callable[[Column], Column]:
     """Turn a function of one value into a column function over Arrow batches.
 
     `prepare` runs once per task and returns the function, so that vocabularies
-    and models load once. Values are converted one at a time: a batch of long
-    texts never exists twice in memory. The result is marked as not to be
+    and models load once. Texts are taken one at a time and results handed on
+    a few at a time, so that a batch never exists as Python objects. The result is marked as not to be
     repeated, so that a later filter on it doesn't compute it again.
     """
     arrow_type = to_arrow_type(result)
@@ -27,6 +30,8 @@ def column_function(prepare: Callable[[], Callable[[Any], Any]],
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for values in batches:
-            yield pa.array([function(value.as_py()) for value in values], arrow_type)
+            for start in range(0, len(values), AT_ONCE):
+                yield pa.array([function(value.as_py()) for value in values[start:start + AT_ONCE]],
+                               arrow_type)
 
     return apply.asNondeterministic()
