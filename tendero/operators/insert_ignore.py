@@ -36,41 +36,17 @@ def ordering(cols: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in cols])
 
 
-#: Most distinct keys of a batch that are broadcast to probe stored keys.
-BROADCAST_KEYS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame | None:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows,
-    else None. The check reads at most ``max_rows + 1`` rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else None
-
-
-def _without_taken(batch: DataFrame, taken: DataFrame | None, keys: Sequence[str],
-                   probe: bool = False) -> DataFrame:
-    """``batch`` rows none of whose keys appears in ``taken``.
-
-    With ``probe``, a batch whose distinct keys are few (a landed batch
-    against a large stored table) broadcasts its keys to pick the taken ones
-    out of ``taken`` map-side, instead of shuffling every stored key; a
-    large batch uses a plain anti join.
-    """
+def _without_taken(batch: DataFrame, taken: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """``batch`` rows none of whose keys appears in ``taken``."""
     if taken is None:
         return batch
     for k in keys:
-        stored = taken.select(k).where(F.col(k).isNotNull())
-        if probe:
-            small = bounded_broadcast(batch.select(k).where(F.col(k).isNotNull()).distinct(),
-                                      BROADCAST_KEYS)
-            if small is not None:
-                stored = stored.join(small, k, "left_semi")
-        batch = batch.join(stored.distinct(), k, "left_anti")
+        batch = batch.join(taken.select(k).where(F.col(k).isNotNull()), k, "left_anti")
     return batch
 
 
 def insert_ignore(batch: DataFrame, keys: Sequence[str], order: Column,
-                  existing: DataFrame | None = None, max_rounds: int = 10_000,
-                  small_batch: bool = False) -> DataFrame:
+                  existing: DataFrame | None = None) -> DataFrame:
     """Rows of ``batch`` that a sequential insert-or-skip would insert.
 
     ``order`` gives the insertion order and must be unique per batch row
@@ -78,13 +54,11 @@ def insert_ignore(batch: DataFrame, keys: Sequence[str], order: Column,
     holds rows already stored; they take their keys first. A null key value
     collides with nothing. The result has the columns of ``batch``.
 
-    ``small_batch`` says the batch is usually far smaller than ``existing``
-    (a landed or streamed batch against a stored table): its keys are then
-    broadcast, after a size check, to pick the taken keys out of
-    ``existing`` without shuffling it.
+    The first remaining row wins on all its keys, so every round settles some
+    rows and the rounds end.
     """
     cols = batch.columns
-    cand = _without_taken(batch, existing, keys, probe=small_batch).withColumn(ORDER, order)
+    cand = _without_taken(batch, existing, keys).withColumn(ORDER, order)
     if len(keys) == 1:
         k = keys[0]
         firsts = (cand.where(F.col(k).isNotNull()).groupBy(k)
@@ -93,7 +67,7 @@ def insert_ignore(batch: DataFrame, keys: Sequence[str], order: Column,
         return firsts.unionByName(cand.where(F.col(k).isNull()).select(*cols))
 
     accepted: list[DataFrame] = []
-    for _ in range(max_rounds):
+    while True:
         flagged = cand
         for k in keys:
             first = (cand.where(F.col(k).isNotNull()).groupBy(k)
@@ -110,8 +84,6 @@ def insert_ignore(batch: DataFrame, keys: Sequence[str], order: Column,
         if rest.isEmpty():
             break
         cand = rest
-    else:
-        raise RuntimeError("insert_ignore did not settle within max_rounds")
     out = accepted[0]
     for a in accepted[1:]:
         out = out.unionByName(a)

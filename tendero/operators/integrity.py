@@ -14,10 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def keys_of(parent: DataFrame, key: str) -> DataFrame:
-    return parent.select(key).where(F.col(key).isNotNull()).distinct()
-
-
 def filter_by_parent(child: DataFrame, parent: DataFrame, key: str,
                      parent_key: str | None = None) -> DataFrame:
     """Child rows whose ``key`` is not null and matches a parent row."""
@@ -50,12 +46,12 @@ def discarded_lines(detalle: DataFrame, pedidos: DataFrame, usuarios: DataFrame,
                     productos: DataFrame) -> DataFrame:
     """Lines not kept by ``lines_with_parents`` with the first reason that
     applies: unknown order, discarded order, null product, unknown product."""
-    order_state = (pedidos.select("pedido_id", "usuario_id")
-                   .join(keys_of(usuarios, "usuario_id").withColumn("__u", F.lit(True)),
-                         "usuario_id", "left")
-                   .groupBy("pedido_id")
-                   .agg(F.max(F.coalesce("__u", F.lit(False))).alias("__kept")))
-    products = keys_of(productos, "producto_id").withColumn("__p", F.lit(True))
+    kept = orders_with_user(pedidos.select("pedido_id", "usuario_id"), usuarios)
+    order_state = (pedidos.select("pedido_id", F.lit(False).alias("__k"))
+                   .union(kept.select("pedido_id", F.lit(True)))
+                   .groupBy("pedido_id").agg(F.max("__k").alias("__kept")))
+    # a product has one row; taking keys once more would keep a hot one in one task
+    products = productos.select("producto_id", F.lit(True).alias("__p"))
     flagged = (detalle.select("detalle_id", "pedido_id", "producto_id")
                .join(order_state, "pedido_id", "left")
                .join(products, "producto_id", "left"))

@@ -48,16 +48,22 @@ def number_rows(df: DataFrame, order: list, name: str = "posicion") -> DataFrame
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def capped_orders(usuarios: DataFrame, pedidos: DataFrame, k: int = 2, cap: int = 500) -> DataFrame:
-    """Users ascending, each with its first ``k`` orders, cut at ``cap``."""
+def capped_order_rows(usuarios: DataFrame, pedidos: DataFrame, k: int = 2,
+                      cap: int = 500) -> DataFrame:
+    """Whole order rows: users ascending, each with its first ``k``, cut at ``cap``."""
     with_orders = (usuarios.select("usuario_id").where(F.col("usuario_id").isNotNull()).distinct()
                    .join(pedidos.select("usuario_id").distinct(), "usuario_id", "left_semi"))
     first_users = with_orders.orderBy("usuario_id").limit(cap)
     theirs = pedidos.join(F.broadcast(first_users), "usuario_id", "left_semi")
     ranked = first_per_user_orders(theirs.select(*pedidos.columns), k)
     top = ranked.orderBy("usuario_id", "rango").limit(cap)
-    return (number_rows(top, ["usuario_id", "rango"])
-            .select("posicion", "pedido_id", "usuario_id", "fecha_pedido", "estado", "total"))
+    return number_rows(top, ["usuario_id", "rango"]).select("posicion", *pedidos.columns)
+
+
+def capped_orders(usuarios: DataFrame, pedidos: DataFrame, k: int = 2, cap: int = 500) -> DataFrame:
+    """The main columns of ``capped_order_rows``."""
+    return capped_order_rows(usuarios, pedidos, k, cap).select(
+        "posicion", "pedido_id", "usuario_id", "fecha_pedido", "estado", "total")
 
 
 def capped_children(parents: DataFrame, children: DataFrame, key: str, child_order: list[str],

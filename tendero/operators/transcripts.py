@@ -13,17 +13,6 @@ from pyspark.sql import functions as F
 from tendero.functions import mining
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores before CPU-heavy work when the
-    input comes in fewer partitions (a single small file, say). Large
-    inputs already have at least that many splits and are left as they are.
-    Meant for a plain table scan: counting the partitions of a plan with a
-    shuffle would run that shuffle first.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def customer_lines(calls: DataFrame) -> DataFrame:
     """(llamada_id, linea, texto) for every line spoken by the customer.
 

@@ -6,7 +6,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tendero.operators import subset
 
@@ -24,21 +23,28 @@ class Extract:
 
 
 def extract_subset(usuarios: DataFrame, pedidos: DataFrame, detalle: DataFrame,
-                   productos: DataFrame, categorias: DataFrame, *, users: int = 500,
-                   seed: int = 42, orders_per_user: int = 2, order_cap: int = 500,
-                   line_cap: int = 500, product_page: int = 120,
+                   productos: DataFrame, categorias: DataFrame, *, users: int | None = 500,
+                   seed: int = 42, orders_per_user: int = 2, order_cap: int | None = 500,
+                   line_cap: int | None = 500, product_page: int = 120,
                    category_page: int = 15) -> Extract:
     """Sampled users (all their rows), up to ``orders_per_user`` orders each
     cut at ``order_cap``, their lines cut at ``line_cap``, and the first
-    page of products and categories. The sample is bounded by ``users``, so
-    it is broadcast to select the users' rows and orders."""
-    sample = F.broadcast(subset.sample_rows(usuarios, "usuario_id", users, seed))
-    sampled_users = usuarios.join(sample, "usuario_id", "left_semi")
-    orders = subset.capped_orders(sampled_users, pedidos, orders_per_user, order_cap)
-    order_rows = (pedidos.join(F.broadcast(orders.select("pedido_id", "posicion")), "pedido_id")
-                  .select(*pedidos.columns).distinct())
-    lines = subset.capped_order_lines(orders, detalle, line_cap)
-    return Extract(usuarios=sampled_users, pedidos=order_rows,
-                   detalle_pedido=lines.drop("posicion"),
+    page of products and categories. ``None`` lifts a cap: all users, orders or
+    lines that the others leave."""
+    if users is not None:
+        usuarios = usuarios.join(subset.sample_rows(usuarios, "usuario_id", users, seed),
+                                 "usuario_id", "left_semi").select(*usuarios.columns)
+    if order_cap is None:
+        theirs = pedidos.join(usuarios.select("usuario_id"), "usuario_id", "left_semi")
+        orders = subset.first_per_user_orders(theirs.select(*pedidos.columns), orders_per_user)
+    else:
+        orders = subset.capped_order_rows(usuarios, pedidos, orders_per_user, order_cap)
+    if line_cap is None or order_cap is None:
+        lines = detalle.join(orders.select("pedido_id"), "pedido_id", "left_semi").distinct()
+        lines = lines if line_cap is None else lines.orderBy("pedido_id", "detalle_id").limit(line_cap)
+    else:
+        lines = subset.capped_order_lines(orders, detalle, line_cap)
+    return Extract(usuarios=usuarios, pedidos=orders.select(*pedidos.columns),
+                   detalle_pedido=lines.select(*detalle.columns),
                    productos=subset.page(productos, "producto_id", product_page),
                    categorias=subset.page(categorias, "categoria_id", category_page))

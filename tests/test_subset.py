@@ -58,11 +58,30 @@ def test_caps_on_small_rows(spark):
     assert subset.capped_order_lines(capped, lines).count() == 5
 
 
+def test_extract_keeps_its_caps_when_order_ids_repeat(spark):
+    import datetime as dt
+    users = spark.createDataFrame([(i,) for i in range(4)], "usuario_id long")
+    orders = spark.createDataFrame(
+        [(i, i % 4, dt.date(2024, 1, 1), state, None) for i in range(12) for state in ("x", "y", "y")],
+        "pedido_id long, usuario_id long, fecha_pedido date, estado string, total decimal(10,2)")
+    lines = spark.createDataFrame([(i, i % 12, 1) for i in range(60)],
+                                  "detalle_id long, pedido_id long, producto_id long")
+    products = spark.createDataFrame([(1,)], "producto_id long")
+    categories = spark.createDataFrame([(1,)], "categoria_id long")
+    frames = (users, orders, lines, products, categories)
+    capped = extract.extract_subset(*frames, order_cap=7)
+    assert capped.pedidos.count() == 7
+    assert max(r["count"] for r in capped.pedidos.groupBy("usuario_id").count().collect()) == 2
+    free = extract.extract_subset(*frames, users=None, order_cap=None, line_cap=None)
+    assert (free.usuarios.count(), free.pedidos.count(), free.detalle_pedido.count()) == (4, 8, 20)
+
+
 def test_extract_subset_is_linked(spark, sf001):
     t = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in jobs.SHOP_TABLES}
     ex = extract.extract_subset(*[t[n] for n in jobs.SHOP_TABLES], users=50, order_cap=60, line_cap=70)
     assert ex.usuarios.select("usuario_id").distinct().count() == 50
-    assert ex.pedidos.select("pedido_id").distinct().count() <= 60
+    assert ex.pedidos.count() <= 60
+    assert ex.pedidos.groupBy("usuario_id").count().where("count > 2").count() == 0
     assert ex.detalle_pedido.count() == 70
     assert ex.pedidos.join(ex.usuarios, "usuario_id", "left_anti").count() == 0
     assert ex.detalle_pedido.join(ex.pedidos, "pedido_id", "left_anti").count() == 0
