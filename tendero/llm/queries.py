@@ -5,7 +5,6 @@ Each takes the session and the folder with one `<table>.parquet` per table.
 
 from __future__ import annotations
 
-import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from tendero.llm.quality_rules import quality
 from tendero.llm.simhash import near_duplicates
 from tendero.llm.stored import stored
 from tendero.llm.token_counts import token_count
-from tendero.llm.word_scores import unigram_scores
+from tendero.llm.word_scores import word_scores
 from tendero.session import fresh_dir
 
 #: Longest training sequence, in tokens.
@@ -69,19 +68,16 @@ def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's log10 probability under a byte model and a unigram word model.
+    """Every document's log10 probability under the language model and by add-one word counts.
 
-    The models learn from documents outside a seventh that is held out by id.
+    Both learn from documents outside a seventh that is held out by id.
     """
     docs = documents(spark, tables_dir).select(
-        "doc_id", "text", (F.crc32(F.col("doc_id").cast("string")) % 7 == 2).alias("held_out"))
-    lengths = context_tree.train(docs.where("NOT held_out").select("text"))
-    bits = context_tree.code_length(F.col("text"), spark.sparkContext.broadcast(lengths))
-    scores = docs.select("doc_id", "held_out", bits.alias("bits")).groupBy("doc_id").agg(
-        F.first("held_out").alias("held_out"), (F.sum("bits") * -math.log10(2)).alias("score"))
-    base = unigram_scores(docs.select("doc_id", "text", (~F.col("held_out")).alias("training")))
-    return scores.join(base, "doc_id").select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+        "doc_id", "text", (F.crc32(F.col("doc_id").cast("string")) % 7 != 2).alias("training"))
+    spelling = context_tree.train(docs.where("training").select("text"))
+    return word_scores(docs, spark.sparkContext.broadcast(spelling)).select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        "base_score", "score")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
