@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 import pytest
 
@@ -70,7 +72,6 @@ ODD_BODIES = [
 
 
 def test_odd_bodies(spark):
-    import datetime as dt
     rows = [{"respuesta_id": i, "recurso": "pedidos", "usuario_id": 1, "pedido_id": None,
              "recibido_en": dt.datetime(2025, 7, 1), "estado_http": st, "cuerpo": body, "error": err}
             for i, st, err, body in ODD_BODIES]
@@ -93,6 +94,46 @@ def test_odd_bodies(spark):
     assert str(second["total"]) == "99999999.99"
 
 
+# Made-up bodies for the test: almost JSON, lists within strings, exact numbers.
+ARRIVED = dt.datetime(2025, 7, 1)
+STRICT_BODIES = {
+    1: ('{"data": "[1]"}', "sin_data"),
+    2: ('{"data": "[{\\"usuario_id\\": 1}]"}', "sin_data"),
+    3: ("{'data': []}", "json_invalido"),
+    4: ('{"data": []} trailing', "json_invalido"),
+    5: ('{"data": []}, {"data": []}', "json_invalido"),
+    6: ('{"data": []}] [', "json_invalido"),
+    7: ('{"data": [01]}', "json_invalido"),
+    8: ('{"data": [], 1: 2}', "json_invalido"),
+    9: ('{"data": NaN}', "json_invalido"),
+    10: ("", "json_invalido"),
+    11: (' {"data": ["{\\"usuario_id\\": 1}", null, [], -1.5e3, true]} ', None),
+    12: ('{"n": -0.5, "data": [{"usuario_id": 9007199254740993.0, "telefono": 3001234567.0,'
+         ' "nombre": 1.10, "apellido": "a \\"1\\" 2 \\\\", "edad": 34.9, "ciudad": " 7 ",'
+         ' "email": null}]}', None),
+    13: ('{"data": [{"usuario_id": 13, "nombre": "' + "1 \\n" * 20_000 + '"}]}', None),
+}
+
+
+def test_bodies_are_read_strictly_and_exactly(spark):
+    df = spark.createDataFrame(
+        [(i, "usuarios", None, None, ARRIVED, 200, body, None) for i, (body, _) in STRICT_BODIES.items()],
+        SPECS_RESPONSES)
+    failed = {r["respuesta_id"]: r["motivo"] for r in landed.failed_requests(df).collect()}
+    assert failed == {i: motivo for i, (_, motivo) in STRICT_BODIES.items() if motivo}
+    exact, long = landed.landed_users(df).orderBy("respuesta_id").collect()
+    assert (exact["usuario_id"], exact["edad"], exact["estado_cuenta"]) == (9007199254740993, 34, "Activo")
+    assert (exact["telefono"], exact["nombre"]) == ("3001234567.0", "1.10")
+    assert (exact["apellido"], exact["ciudad"], exact["email"]) == ('a "1" 2 \\', " 7 ", None)
+    assert long["nombre"] == "1 \n" * 20_000
+
+
+def test_each_body_is_parsed_once(spark, sf001):
+    for job in (jobs.failed_requests, jobs.landed_orders, jobs.landed_users):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("parse_json") + plan.count("parseJson") == 1, plan
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_landed_calls(spark, folder):
     want = L.typed(_records(folder, "respuestas_api"), "llamadas", landed.CALL_RULES)
