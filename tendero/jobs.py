@@ -13,9 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendero.operators import (approx, constraints, insert_ignore, integrity, normalize, profiling,
-                               subset, transcripts)
-from tendero.plans import extract, load, merge, refresh, repair, views
+from tendero.operators import (approx, constraints, insert_ignore, integrity, normalize, persons,
+                               profiling, subset, transcripts)
+from tendero.plans import extract, load, merge, refresh, repair, reports, views
 from tendero.schema import SPECS, STORED
 from tendero.session import fresh_dir
 from tendero.sources import landed, staging_csv
@@ -569,3 +569,34 @@ def load_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "tienda")
     load.load_all(spark, _shop_tables(spark, tables_dir), root)
     return load.quarantine_summary(spark, f"{root}/cuarentena")
+
+
+def load_all_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load in the mode that stops at invalid rows, setting them aside until a run completes."""
+    return load.load_all_strict(spark, _shop_tables(spark, tables_dir), fresh_dir(spark, "tienda"))
+
+
+def store_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the shop tables, store the three reports lastingly and sum up what was stored."""
+    stored = _loaded(spark, tables_dir)
+    found = views.reports(*[stored.read(n) for n in (
+        "pedidos", "detalle_pedido", "productos", "categorias", "usuarios")])
+    return reports.store_reports(spark, found, f"{stored.root}/reportes")
+
+
+# --- data quality across tables ----------------------------------------------
+
+def order_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose subtotal disagrees with the sum of their lines."""
+    return integrity.order_reconciliation(_t(spark, tables_dir, "pedidos"),
+                                          _t(spark, tables_dir, "detalle_pedido"))
+
+
+def mining_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often values mined from first calls agree with known profile values."""
+    return repair.mining_agreement(_t(spark, tables_dir, "usuarios"), _t(spark, tables_dir, "llamadas"))
+
+
+def customers_by_person(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts, orders and spend per person, whose accounts share e-mails."""
+    return persons.customers_by_person(_t(spark, tables_dir, "usuarios"), _t(spark, tables_dir, "pedidos"))

@@ -3,14 +3,14 @@ current reports out.
 
 1. Landed responses are checked and parsed; failures are reported.
 2. Landed users, orders and lines are merged into the raw tables without
-   updating (arrival order decides among landed copies; a line needs a
-   stored or newly merged order and a stored product); landed calls with
-   ids are added.
+   updating (arrival order decides among landed copies; an order needs a
+   stored or newly merged user, a line such an order and a stored product),
+   and so are landed calls with ids.
 3. Users are repaired from their first call and cleaned.
 4. All five tables are loaded under constraints into the stored tables
    (orphans discarded, invalid rows quarantined, key conflicts skipped).
-5. Orphans are audited on the stored tables and the three reports are
-   republished over them.
+5. Orphans are audited on the stored tables, and the three reports over them
+   are stored for later sessions under ``reportes`` in the target folder.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendero.plans import load, merge, repair, views
-from tendero.schema import SPECS
+from tendero.plans import load, merge, repair, reports, views
+from tendero.session import stored
 from tendero.sources import landed
 
 
@@ -41,27 +41,23 @@ def refresh_all(spark: SparkSession, raw: dict[str, DataFrame], target_root: str
     """Run the nightly refresh of ``raw`` (the seven raw tables) into
     ``target_root``. Returns a summary (paso, tabla, filas) and the load."""
     responses = raw["respuestas_api"]
-    new_users = merge.insert_ignore_landed_users(responses, raw["usuarios"])
-    new_orders = merge.insert_ignore_landed_orders(responses, raw["pedidos"], raw["usuarios"])
-    new_lines = merge.insert_ignore_landed_lines(responses, raw["detalle_pedido"],
-                                                 raw["pedidos"].unionByName(new_orders),
-                                                 raw["productos"])
-    new_calls = (landed.landed_calls(responses)
-                 .where(F.col("llamada_id").isNotNull() & F.col("usuario_id").isNotNull())
-                 .join(raw["llamadas"].select("llamada_id"), "llamada_id", "left_anti")
-                 .select("llamada_id", "usuario_id", "call_pos", "transcripcion"))
+    new_users = stored(merge.insert_ignore_landed_users(responses, raw["usuarios"]), "usuarios")
     usuarios = raw["usuarios"].unionByName(new_users)
+    new_orders = stored(merge.insert_ignore_landed_orders(responses, raw["pedidos"], usuarios), "pedidos")
+    pedidos = raw["pedidos"].unionByName(new_orders)
+    new_lines = stored(merge.insert_ignore_landed_lines(
+        responses, raw["detalle_pedido"], pedidos, raw["productos"]), "detalle")
+    new_calls = stored(merge.insert_ignore_landed_calls(responses, raw["llamadas"]), "llamadas")
     llamadas = raw["llamadas"].unionByName(new_calls)
     repaired = repair.repair_users(usuarios, llamadas).users
     tables = {
         "categorias": raw["categorias"], "productos": raw["productos"], "usuarios": repaired,
-        "pedidos": raw["pedidos"].unionByName(new_orders),
+        "pedidos": pedidos,
         "detalle_pedido": raw["detalle_pedido"].unionByName(new_lines.select(*raw["detalle_pedido"].columns)),
     }
     loaded = load.load_all(spark, tables, target_root)
-    stored = {n: loaded.stored.read(n) for n in SPECS}
-    reports = views.publish_reports(spark, stored["pedidos"], stored["detalle_pedido"],
-                                    stored["productos"], stored["categorias"], stored["usuarios"])
+    published = reports.store_reports(spark, views.reports(*[loaded.stored.read(n) for n in (
+        "pedidos", "detalle_pedido", "productos", "categorias", "usuarios")]), f"{target_root}/reportes")
     parts = [
         _count(landed.failed_requests(responses), "respuestas_fallidas", "respuestas_api"),
         _count(new_users, "recibidos", "usuarios"), _count(new_orders, "recibidos", "pedidos"),
@@ -70,6 +66,6 @@ def refresh_all(spark: SparkSession, raw: dict[str, DataFrame], target_root: str
                              F.col("insertadas").alias("filas")),
         loaded.audit.select(F.lit("huerfanos").alias("paso"), F.col("chequeo").alias("tabla"),
                             F.col("huerfanos").alias("filas")),
-        reports.select(F.lit("vista").alias("paso"), F.col("vista").alias("tabla"), "filas"),
+        published.select(F.lit("vista").alias("paso"), F.col("vista").alias("tabla"), "filas"),
     ]
     return Refresh(summary=reduce(DataFrame.unionByName, parts), loaded=loaded)

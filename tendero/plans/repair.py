@@ -73,3 +73,18 @@ def repair_coverage(usuarios: DataFrame, llamadas: DataFrame) -> DataFrame:
                       for x in (F.lit(f), F.col(f"a_{f}"), F.col(f"r_{f}"), F.col(f"l_{f}"))])
     return counts.select(stack.alias("campo", "nulos_antes", "nulos_tras_relleno",
                                      "nulos_tras_limpieza"))
+
+
+def mining_agreement(usuarios: DataFrame, llamadas: DataFrame) -> DataFrame:
+    """Per profile field, how often values mined from first calls can be
+    compared with known ones, and how often both are equal once cleaned:
+    (campo, comparables, coinciden)."""
+    mined = call_patch(usuarios, llamadas, only_incomplete=False)
+    patch = normalize.clean_users(mined.select("usuario_id", *[
+        F.col(m).cast(usuarios.schema[f].dataType).alias(f) for f, m in MINED.items()]))
+    known = normalize.clean_users(usuarios.select("usuario_id", *PROFILE_FIELDS))
+    both = known.join(patch.toDF("usuario_id", *MINED.values()), "usuario_id")
+    counts = both.agg(*[x for f, m in MINED.items() for x in (
+        F.count(F.col(f) == F.col(m)).alias(f), F.count_if(F.col(f) == F.col(m)).alias(m))])
+    stack = F.stack(F.lit(len(MINED)), *[x for f, m in MINED.items() for x in (F.lit(f), F.col(f), F.col(m))])
+    return counts.select(stack.alias("campo", "comparables", "coinciden"))

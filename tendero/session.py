@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: adaptive execution (runtime coalescing,
 #: broadcast conversion and skew-join splitting, also where splitting adds a
@@ -56,3 +56,14 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the work folder (not yet created)."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write a table as Parquet under the work folder and read it back.
+
+    Cuts lineage: executors lost later don't make it be computed again, and
+    what reads it shuffles it afresh, so that skewed joins can be split.
+    """
+    folder = fresh_dir(frame.sparkSession, name)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
