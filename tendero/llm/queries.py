@@ -15,10 +15,9 @@ from tendero.llm.decontamination import contamination
 from tendero.llm.license_scan import license_scan
 from tendero.llm.quality_rules import quality
 from tendero.llm.simhash import near_duplicates
-from tendero.llm.stored import stored
 from tendero.llm.token_counts import token_count
 from tendero.llm.word_scores import word_scores
-from tendero.session import fresh_dir
+from tendero.session import fresh_dir, stored
 
 #: Longest training sequence, in tokens.
 MAX_TOKENS = 1024
