@@ -1,130 +1,200 @@
-"""Licence statements in texts, recognised sentence by sentence.
-
-Sentences that licences and licence notices consist of have identifiers. A
-text's sentences are normalised and mapped to them, and the sequence of
-identifiers is matched against rules, the most specific first. What a rule
-explains is taken out, so that a full notice isn't reported again as a mere
-mention.
+"""Licence statements in texts: notices, and the passages that licences consist of.
+
+Texts are read as plain words, so that line breaks, comment signs and quotes
+don't matter. Every name of a licence becomes its SPDX identifier. A name counts
+where a notice grants something under it, whoever the subject is and whatever
+follows; a mere mention doesn't. Licence texts are recognised by key passages,
+whose owners' names may vary. A notice that gives no version states the
+licence's family, such as `GPL` or `BSD`.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Licence sentences by identifier, lower-cased, with runs of other characters as one space.
-SENTENCES = {
-    "apache-grant": "licensed under the apache license version 2 0",
-    "apache-grant-named": "licensed under the apache license version 2 0 the license",
-    "apache-comply": "you may not use this file except in compliance with the license",
-    "apache-copy": "you may obtain a copy of the license at",
-    "mit-release": "released under the mit license",
-    "mit-grant": "licensed under the mit license",
-    "mit-permission":
-        "permission is hereby granted free of charge to any person obtaining a copy of this "
-        "software and associated documentation files the software to deal in the software "
-        "without restriction including without limitation the rights to use copy modify merge "
-        "publish distribute sublicense and or sell copies of the software and to permit persons "
-        "to whom the software is furnished to do so subject to the following conditions",
-    "gpl3-work": "this work is licensed under the gnu general public license version 3",
-    "gpl-redistribute":
-        "this program is free software you can redistribute it and or modify it under the terms "
-        "of the gnu general public license as published by the free software foundation either "
-        "version 3 of the license or at your option any later version",
-    "gpl2-redistribute":
-        "this program is free software you can redistribute it and or modify it under the terms "
-        "of the gnu general public license as published by the free software foundation either "
-        "version 2 of the license or at your option any later version",
-    "gpl-no-warranty":
-        "this program is distributed in the hope that it will be useful but without any warranty "
-        "without even the implied warranty of merchantability or fitness for a particular purpose",
-    "cc-by-nc-4": "licensed under cc by nc 4 0",
-    "cc-by-4": "licensed under cc by 4 0",
-    "cc-by-sa-4": "licensed under cc by sa 4 0",
-    "cc-by-4-work": "this work is licensed under a creative commons attribution 4 0 international license",
-    "cc0": "this work is dedicated to the public domain under cc0 1 0",
-    "bsd-redistribute":
-        "redistribution and use in source and binary forms with or without modification are "
-        "permitted provided that the following conditions are met",
-    "bsd-endorse":
-        "neither the name of the copyright holder nor the names of its contributors may be used "
-        "to endorse or promote products derived from this software without specific prior "
-        "written permission",
-}
-
-#: Licences by the sentences that state them in this order; earlier rules go first.
-RULES = [
-    ("Apache-2.0", ["apache-grant-named", "apache-comply", "apache-copy"]),
-    ("Apache-2.0", ["apache-grant", "apache-comply", "apache-copy"]),
-    ("Apache-2.0", ["apache-grant-named"]),
-    ("Apache-2.0", ["apache-grant"]),
-    ("MIT", ["mit-release", "mit-permission"]),
-    ("MIT", ["mit-permission"]),
-    ("MIT", ["mit-release"]),
-    ("MIT", ["mit-grant"]),
-    ("GPL-3.0-or-later", ["gpl-redistribute", "gpl-no-warranty"]),
-    ("GPL-3.0-or-later", ["gpl-redistribute"]),
-    ("GPL-2.0-or-later", ["gpl2-redistribute", "gpl-no-warranty"]),
-    ("GPL-2.0-or-later", ["gpl2-redistribute"]),
-    ("GPL-3.0-only", ["gpl3-work"]),
-    ("BSD-3-Clause", ["bsd-redistribute", "bsd-endorse"]),
-    ("BSD-2-Clause", ["bsd-redistribute"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
-    ("CC-BY-4.0", ["cc-by-4"]),
-    ("CC-BY-4.0", ["cc-by-4-work"]),
-    ("CC0-1.0", ["cc0"]),
+#: Every statement has one of these, in lower case; other texts need no reading.
+ANCHORS = ("licen", "redistribut", "granted", "unencumbered", "commons", "gpl", "cc by", "cc-by", "cc0", "bsd",
+           "apache", "cddl", "eupl", "wtfpl", "odbl", "zlib", "expat")
+#: Short names that other words contain count only where a notice may have them.
+SHORT_NAMES = r"(?:under|to|by)\W+(?:\w+\W+){0,9}?(?:mit|isc|mpl|epl|ofl|afl)\b"
+
+#: Texts become lower-case words of a-z and 0-9 with one space between them.
+PLAIN = [
+    (r"(?<=[0-9])\+", " or later "),
+    (r"licen[sc]e\s*[:=]", "license is "),
+    (r"licen[sc]e[-.](?:apache|mit|bsd)\b(?:\.(?:txt|md))?", " "),  # files
+    (r"licenc", "licens"),
+    (r"[^a-z0-9]+", " "),
 ]
 
-#: Every licence sentence has one of these words; other texts need no splitting.
-ANCHORS = "(?i)licen[sc]ed|license|redistribut|public domain|hereby granted|without any warranty|endorse"
-#: A sentence ends before white space, or with its line.
-SENTENCE_END = r"[.!?:;]+(?=\s|$)"
+_LATER = r" or (?:at your option )?(?:any )?(?:later|newer|higher|greater|above)(?: versions?)?"
+_VERSION = r"(?: public)?(?: license)? ?(?:version|v)? ?([0-9])(?: ([0-9]))?(?![0-9])"
+
+
+def _gnu(name: str, short: str) -> list[tuple[str, str]]:
+    version = (rf"\b{short}(?: license)?(?: as published by the free software foundation(?: inc)?)?"
+               r"(?: either)? ?(?:version|v)? ?([1-3])(?: ([0-3]))?(?![0-9])(?: of the license)?"
+               r"(?: as published by the free software foundation(?: inc)?)?(?: either)?")
+    return [(version + _LATER, f"<{name}-$1.$2-or-later>"), (version, f"<{name}-$1.$2-only>"),
+            (rf"\b{short}\b", f"<{name}>")]
+
+
+def _versioned(name: str, words: str) -> list[tuple[str, str]]:
+    return [(rf"\b(?:{words}){_VERSION}", f"<{name}-$1.$2>"), (rf"\b(?:{words})\b", f"<{name}>")]
+
+
+def _creative_commons(parts: str) -> tuple[str, str]:
+    return (rf"\bcc by{parts}\b(?: license)?(?: version| v)?(?: ([1-4]) ([05])\b)?",
+            f"<CC-BY{parts.upper().replace(' ', '-')}-$1.$2>")
+
+
+#: Names of licences and what takes their place, in this order.
+NAMES = [
+    (r"\bversion ([0-9](?: [0-9])?)(" + _LATER + r")? of the "
+     r"((?:gnu|apache|mozilla|eclipse|european|affero)(?: [a-z]+){0,4}? license|[al]?gpl|mpl|epl)\b",
+     "$3 version $1$2"),
+    (r"\b(?:gnu )?affero (?:general public license|gpl)\b", "agpl"),
+    (r"\b(?:gnu )?(?:lesser|library)(?: or lesser)? (?:general public license|gpl)\b", "lgpl"),
+    (r"\b(?:gnu )?general public license\b", "gpl"),
+    (r"\b(?:gnu )?free documentation license\b", "gfdl"),
+    (r"\bgnu (?=[al]?gpl|gfdl)", ""),
+    (r"\b([al]?gpl|gfdl) \1(?= |v?[0-9]|$)", "$1"),
+    *_gnu("AGPL", "agpl"), *_gnu("LGPL", "lgpl"), *_gnu("GPL", "gpl"), *_gnu("GFDL", "gfdl"),
+    (r"\b(?:https? )?creativecommons org licenses by\b", "cc by"),
+    (r"\b(?:https? )?creativecommons org publicdomain zero\b", "cc0"),
+    (r"\b(?:creative commons|cc) attribution\b", "cc by"),
+    (r"\bcc by non ?commercial\b", "cc by nc"),
+    (r"\bcc by( nc)? no ?deriv(?:ative|ativ)?(?:s| works)?\b", "cc by$1 nd"),
+    (r"\bcc by( nc)? share ?alike\b", "cc by$1 sa"),
+    *map(_creative_commons, (" nc sa", " nc nd", " nc", " nd", " sa", "")),
+    (r"\b(?:creative commons )?(?:cc0|cc zero|creative commons zero)(?: license)?(?: version| v)?(?: ?1 0)?\b"
+     r"(?: universal)?", "<CC0-1.0>"),
+    *_versioned("Apache", r"apache(?: software)?(?= ?(?:public |license|version|v ?[12]|[12]\b)|[12]\b)"),
+    *_versioned("MPL", r"mozilla public license(?: mpl)?|mpl"),
+    *_versioned("EPL", r"eclipse public license(?: epl)?|epl"),
+    *_versioned("EUPL", r"european union public licen[sc]e(?: eupl)?|eupl"),
+    *_versioned("CDDL", r"common development and distribution license(?: cddl)?|cddl"),
+    *_versioned("OFL", r"(?:sil )?open font license(?: ofl)?|(?:sil )?ofl"),
+    *_versioned("BSL", r"boost software license"),
+    *_versioned("Artistic", r"artistic license"),
+    *_versioned("AFL", r"academic free license(?: afl)?"),
+    *_versioned("ODbL", r"(?:open data commons )?open database license(?: odbl)?|odbl"),
+    (r"\b(?:0bsd|bsd zero clause|zero clause bsd|bsd 0 clause)\b", "<0BSD>"),
+    (r"\b(?:bsd (?:2|two) clause|(?:2|two) clause bsd|(?:simplified|free) ?bsd)\b", "<BSD-2-Clause>"),
+    (r"\b(?:bsd (?:3|three) clause|(?:3|three) clause bsd|(?:new|modified|revised) bsd)\b", "<BSD-3-Clause>"),
+    (r"\b(?:bsd (?:4|four) clause|(?:4|four) clause bsd|original bsd)\b", "<BSD-4-Clause>"),
+    (r"\bbsd\b(?! style| like| type)", "<BSD>"),
+    (r"\bmit 0\b|\bmit no attribution\b", "<MIT-0>"),
+    (r"\b(?:mit|expat)(?: x11| expat)?\b(?! style| like| type)", "<MIT>"),
+    (r"\bisc\b(?! style| like| type)", "<ISC>"),
+    (r"\bzlib(?: libpng)?\b", "<Zlib>"),
+    (r"\bunlicense\b", "<Unlicense>"),
+    (r"\bwtfpl\b|\bdo what the fuck you want to public license\b", "<WTFPL>"),
+    # a version without a second number, and names without any
+    (r"-\.(?:-only)?>", ">"),
+    (r"\.(?=-o|>)", ".0"),
+]
 
+_REDISTRIBUTE = (r"redistribution and use (?:of this software )?in source and binary forms with or without "
+                 r"modification (?:are|is) permitted provided that the following conditions are met")
+_ENDORSE = r"be used to endorse or promote products derived from"
+_SOFTWARE = (r"permission is hereby granted free of charge to any person obtaining a copy of this software and "
+             r"associated documentation files? the software to deal in the software without restriction")
+_ISC = (r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee "
+        r"is hereby granted")
+_GNU_TEXT = (r"<((?:[AL]?GPL|GFDL)-[0-9.]+-only)> (?:[0-9]+ )?(?:february|june|november|march) [12][0-9]{3}\b"
+             r".{0,50000}?(?:end of terms and conditions"
+             r"(?: (?:appendix )?how to apply these terms to your new .{0,2500}?-or-later>)?"
+             r"|addendum how to use this license for your documents.{0,1500}?-or-later>)")
+#: Licences by key passages of their texts, in words with names replaced; the most specific go first.
+PASSAGES = [
+    # the whole texts name further licences and end with a notice to copy
+    ("LGPL-3.0-only", r"<LGPL-3.0-only> 29 june 2007"),
+    ("$1", _GNU_TEXT),
+    ("Apache-2.0", r"<Apache-2.0> january 2004"),
+    ("CC0-1.0", r"legal code <CC0-1.0>"),
+    ("Apache-1.1", _REDISTRIBUTE + r"[^|]{0,2000}?may not be called apache"),
+    ("BSD-4-Clause", _REDISTRIBUTE + r"[^|]{0,1500}?all advertising materials mentioning features"
+                     r"[^|]{0,1500}?" + _ENDORSE),
+    ("BSD-3-Clause", _REDISTRIBUTE + r"[^|]{0,2000}?" + _ENDORSE),
+    ("BSD-2-Clause", _REDISTRIBUTE),
+    ("MIT", _SOFTWARE + r".{0,250}?to do so subject to the following conditions"),
+    ("MIT-0", _SOFTWARE + r".{0,250}?to do so(?= the software is provided)"),
+    ("BSL-1.0", r"permission is hereby granted free of charge to any person or organization obtaining a copy of "
+                r"the software and accompanying documentation covered by this license"),
+    ("ISC", _ISC + r" provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0BSD", _ISC + r"(?! provided)"),
+    ("Zlib", r"permission is granted to anyone to use this software for any purpose including commercial "
+             r"applications and to alter it and redistribute it freely"),
+    ("HPND-sell-variant", r"permission to use copy modify distribute and sell this software and its documentation "
+                          r"for any purpose is hereby granted"),
+    ("PostgreSQL", r"permission to use copy modify and distribute this software and its documentation for any "
+                   r"purpose without fee and without a written agreement is hereby granted"),
+    ("HPND", r"permission to use copy modify and distribute this software and its documentation for any purpose "
+             r"(?:and )?(?:without fee )?is hereby granted"),
+    ("PSF-2.0", r"this license agreement is between the python software foundation"),
+    ("Unlicense", r"this is free and unencumbered software released into the public domain"),
+]
 
-def sentence_ids(text: Column) -> Column:
-    """The identifiers of the licence sentences in a text, in order.
+_ONE = r"<[A-Za-z0-9.-]+>"
+_TERMS = r"(?: (?:the|a|an|this|its|terms?|conditions|and|of|your|choice|following|permissive|free|open|source|license)){0,8}"
+#: Words that grant something under the licences named right after them.
+NOTICE = (
+    r"(?<!\b(?:not|never|longer|not be|cannot be|should be|would be|could be|other software that is) )\b(?:"
+    r"(?:(?:re|sub)?licensed?|licenses|released?|(?:re)?distributed?|modify|available|published|provided|covered"
+    r"|offered|shared|issued|used?|dedicated|open sourced|copied|copying)(?: (?!not )[a-z0-9]+){0,6}? under"
+    r"|subject to|governed by|bound by|license is|license identifier(?: is)?)"
+    rf"(?:(?: either| both| any| one)(?: of)?{_TERMS}(?: licenses)? {_ONE}(?:(?: [a-z0-9]+){{0,16}}? {_ONE})?"
+    rf"|{_TERMS} {_ONE})"
+    rf"(?:(?: license)?(?: and| or){{1,2}}(?: under)?{_TERMS} {_ONE}){{0,4}}"
+    rf"|\b(?:is|are) {_ONE} licensed\b")
 
-    Lines are read as sentences of their own first and then, for notices that
-    are wrapped over lines, as running text; a bar keeps the readings apart.
-    """
-    known = F.create_map(*(F.lit(x) for name, words in SENTENCES.items() for x in (words, name)))
-
-    def reading(pieces: Column) -> Column:
-        plain = F.transform(pieces, lambda piece: F.trim(
-            F.regexp_replace(F.lower(piece), "[^a-z0-9]+", " ")))
-        return F.filter(F.transform(plain, lambda piece: known[piece]), lambda x: x.isNotNull())
-
-    lines = reading(F.split(text, r"\n|" + SENTENCE_END))
-    running = reading(F.split(text, SENTENCE_END))
-    return F.when(lines == running, lines).otherwise(
-        F.concat(lines, F.array(F.lit("|")), running))
-
-
-def licenses(ids: Column) -> Column:
-    """The licences that a sequence of sentence identifiers states, each once, sorted."""
-    rules = F.array(*(F.struct(F.lit(name).alias("license"),
-                               F.lit("".join(f"<{x}>" for x in sentences)).alias("pattern"))
-                      for name, sentences in RULES))
-    sequence = F.concat(F.lit("<"), F.array_join(ids, "><"), F.lit(">"))
-    start = F.struct(sequence.alias("rest"), F.array().cast("array<string>").alias("found"))
-    return F.aggregate(
-        rules, start,
-        lambda state, rule: F.when(
-            state["rest"].contains(rule["pattern"]),
-            F.struct(F.replace(state["rest"], rule["pattern"], F.lit("|")).alias("rest"),
-                     F.array_append(state["found"], rule["license"]).alias("found"))).otherwise(state),
-        lambda state: F.array_sort(F.array_distinct(state["found"])))
+
+def replaced(text: Column, changes: list[tuple[str, str]]) -> Column:
+    return reduce(lambda done, change: F.regexp_replace(done, *map(F.lit, change)), changes, text)
+
+
+def statements(text: Column) -> Column:
+    """The licences of a text's passages and notices, as `<SPDX>-text` and `<SPDX>-notice`."""
+    named = replaced(F.lower(text), PLAIN + NAMES)
+    # conditions end where the disclaimer starts
+    marked = replaced(named, [(r"\bthis software is provided\b", "|"),
+                              *((words, f"[{name}]") for name, words in PASSAGES)])
+
+    def found(words: Column) -> Column:
+        notices = F.array_join(F.regexp_extract_all(words, F.lit(NOTICE), F.lit(0)), " ")
+        return F.concat(
+            F.transform(F.regexp_extract_all(words, F.lit(r"\[([^\]]+)\]")), lambda x: F.concat(x, F.lit("-text"))),
+            F.transform(F.regexp_extract_all(notices, F.lit("<([^>]+)>")), lambda x: F.concat(x, F.lit("-notice"))))
+
+    # a one-element array gives the words a name, so that they are made once
+    return F.array_distinct(F.transform(F.array(marked), found)[0])
+
+
+def may_state(text: Column) -> Column:
+    """Whether a text has words that every licence statement needs."""
+    # a one-element array gives the lower-cased text a name, so that it is made once
+    return F.exists(F.array(F.lower(text)), lambda words: reduce(
+        Column.__or__, (F.contains(words, F.lit(x)) for x in ANCHORS)) | words.rlike(SHORT_NAMES))
+
+
+def licenses(found: Column) -> Column:
+    """The statements' licences, each once, sorted; families only if no version is stated."""
+    names = F.array_distinct(F.transform(found, lambda x: F.regexp_replace(x, "-(?:text|notice)$", "")))
+    return F.transform(F.array(names), lambda all_names: F.array_sort(F.filter(
+        all_names, lambda name: ~F.exists(all_names, lambda other: F.startswith(other, F.concat(name, F.lit("-")))
+                                          & F.substr(other, F.length(name) + 2).rlike("^[0-9][.-]")))))[0]
 
 
 def license_scan(text: Column) -> Column:
-    """A struct of the `licenses` that each whole text states and their `sentences`.
+    """A struct of the `licenses` that each whole text states and the `sentences` that do.
 
-    Both are empty for null and empty texts and those without licence sentences.
+    Both are empty for null and empty texts and those that state no licence.
     """
     none = F.array().cast("array<string>")
-    ids = F.when(text.rlike(ANCHORS), sentence_ids(text)).otherwise(none)
-    # a one-element array gives the identifiers a name, so that they are found once
-    return F.transform(F.array(ids), lambda x: F.struct(
-        F.when(F.size(x) > 0, licenses(x)).otherwise(none).alias("licenses"),
-        F.array_distinct(F.array_remove(x, "|")).alias("sentences")))[0]
+    found = F.when(may_state(text), statements(text)).otherwise(none)
+    return F.transform(F.array(found), lambda x: F.struct(
+        F.when(F.size(x) > 0, licenses(x)).otherwise(none).alias("licenses"), x.alias("sentences")))[0]

@@ -110,9 +110,51 @@ def test_licenses(spark):
         6: ["Apache-2.0", "MIT"], 7: ["GPL-3.0-only"]}
 
 
-def test_every_licence_sentence_passes_the_filter_and_every_rule_has_sentences():
-    assert all(re.search(license_scan.ANCHORS, x) for x in license_scan.SENTENCES.values())
-    assert all(x in license_scan.SENTENCES for _, rule in license_scan.RULES for x in rule)
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"."""
+OWNER = """3. Neither the name of Example Labs, Inc. nor the names of its contributors may be
+   used to endorse or promote products derived from this software."""
+GNU = """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU {} General Public License as published by
+ * the Free Software Foundation; either version {} of the License, or
+ * (at your option) any later version.
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""
+STATED = [
+    ("This project is licensed under the MIT License.", ["MIT"]),
+    ("Widgets is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.", ["MIT"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy "
+     "of the MPL was not distributed with this\n// file, You can obtain one at", ["MPL-2.0"]),
+    (GNU.format("Lesser", "2.1"), ["LGPL-2.1-or-later"]), (GNU.format("Affero", "3"), ["AGPL-3.0-or-later"]),
+    (GNU.format("", "2"), ["GPL-2.0-or-later"]),
+    ("modify it under the terms of the GNU General Public License version 2 as published by the Free "
+     "Software Foundation.", ["GPL-2.0-only"]),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+     "hereby granted, provided that the above copyright notice and this permission notice appear in all "
+     "copies.", ["ISC"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+     ["CC-BY-SA-4.0"]),
+    ("This work is dedicated to the public\ndomain under CC0 1.0.", ["CC0-1.0"]),
+    (BSD.format(OWNER), ["BSD-3-Clause"]), (BSD.format(""), ["BSD-2-Clause"]),
+    (BSD.format("") + BSD.format(OWNER), ["BSD-2-Clause", "BSD-3-Clause"]),
+    ("Licensed under either of\n * Apache License, Version 2.0 ([LICENSE-APACHE](LICENSE-APACHE))\n"
+     " * MIT license ([LICENSE-MIT](LICENSE-MIT))\nat your option.", ["Apache-2.0", "MIT"]),
+    ("# SPDX-License-Identifier: GPL-3.0-or-later", ["GPL-3.0-or-later"]),
+    ("Released under GPLv2+.", ["GPL-2.0-or-later"]), ("Released under the BSD license.", ["BSD"]),
+    ("It is not licensed under the MIT License.", []), ("The MIT License is short, the GPL is long.", []),
+]
+
+
+def test_licences_in_their_usual_wording(spark):
+    found = documents(spark, [text for text, _ in STATED]).select(
+        "doc_id", license_scan.license_scan(F.col("text")).alias("f")).select("doc_id", "f.*")
+    assert by_id(found, "licenses") == {at: names for at, (_, names) in enumerate(STATED)}
+    assert all(bool(row["licenses"]) == bool(row["sentences"]) for row in found.collect())
 
 
 def test_empty_tables(spark):
