@@ -27,8 +27,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language that the labelled ones teach."""
+    """Drop documents in no language that the labelled ones teach.
+
+    Without labels nothing tells languages apart: all documents with letters stay.
+    """
     model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = docs.select(F.struct("*").alias("doc"),
                          language_id.language(F.col("text"), model).alias("language"))
     return judged.where((F.col("language.lang") != language_id.UNKNOWN) & (
