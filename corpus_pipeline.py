@@ -40,18 +40,31 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
         F.col("language.score") >= LEAST_LANGUAGE_SCORE)).select("doc.*")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Each row as `doc`, with its `text` and a `place` of its own, as ids may be null or repeat."""
+    # stored, so that a row keeps its number however often it is read
+    return stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("place")),
+                  "numbered").withColumn("text", F.col("doc.text"))
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates(docs, shingle_words=3, radius=2)
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Of rows that repeat that id one stays; one without an id stays only if none has any.
+    """
+    rows = numbered(docs)
+    order = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), "doc.doc_id", "place")
+    groups = near_duplicates(rows.select(order.alias("key"), "text"), key="key", shingle_words=3, radius=2)
+    kept = groups.where("key.place = component_id.place").select("key.place")
+    return rows.join(kept, "place", "left_semi").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold benchmark passages."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = contamination(docs, benchmark).where("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    found = contamination(rows, benchmark, key="place").where("contaminated").select("place")
+    return rows.join(found, "place", "left_anti").select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
