@@ -20,15 +20,15 @@ from typing import Any
 
 import ahocorasick
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from tendero.llm.columns import column_function
 from tendero.llm.memo import Memo
 from tendero.llm.pretokens import pretokens
 
+ROUND_TRIP = StructType([StructField("ids", BinaryType(), False), StructField("decoded", BinaryType(), False)])
+
 
 class ByteBpe:
     """Encodes and decodes with a table of token bytes and ranks; ids are ranks."""
@@ -157,12 +157,21 @@ def decode(ids: Column, rank_file: str) -> Column:
     return column_function(prepare, BinaryType())(ids)
 
 
-def packed(ids: Column) -> Column:
-    """Arrays of ids as little-endian unsigned 32-bit integers, as training files hold them."""
+def round_trip(text: Column, rank_file: str) -> Column:
+    """Each whole text's `ids` and the bytes that they decode to, `decoded`.
+
+    Ids are packed as little-endian unsigned 32-bit integers, as training files
+    hold them. Null and empty texts have no ids and decode to no bytes.
+    """
+    table = _read(rank_file)
+
+    def prepare() -> Callable[[str | None], tuple[bytes, bytes]]:
+        codec = load(table)
+
+        def both(text: str | None) -> tuple[bytes, bytes]:
+            ids = codec.encode(text)
+            return ids.astype("<u4").tobytes(), codec.decode(ids)
 
-    @F.arrow_udf(returnType=BinaryType())
-    def pack(arrays: pa.Array) -> pa.Array:
-        return pa.array([None if ids.as_py() is None else ids.values.to_numpy().astype("<u4").tobytes()
-                         for ids in arrays], pa.binary())
+        return both
 
-    return pack(ids)
+    return column_function(prepare, ROUND_TRIP)(text)

@@ -6,14 +6,17 @@ Each takes the session and the folder with one `<table>.parquet` per table.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendero.llm import byte_bpe, context_tree, language_id, toxicity, warc
+from tendero.llm import byte_bpe, context_tree, language_id, toxicity, vector_codes, warc
 from tendero.llm.decontamination import contamination
+from tendero.llm.jaccard_join import jaccard_components
 from tendero.llm.license_scan import license_scan
 from tendero.llm.quality_rules import quality
+from tendero.llm.resampling import resample
 from tendero.llm.simhash import near_duplicates
 from tendero.llm.token_counts import token_count
 from tendero.llm.word_scores import word_scores
@@ -57,13 +60,10 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    ids = documents(spark, tables_dir).select(
-        "doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    return ids.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.packed(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    coded = byte_bpe.round_trip(F.col("text"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return documents(spark, tables_dir).select("doc_id", coded.alias("coded")).select(
+        "doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def document_language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,3 +126,26 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
+
+
+def document_overlap_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of shingles and its component of documents with nearly the same ones."""
+    return jaccard_components(documents(spark, tables_dir), shingle_words=3, percent=90)
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding's code and error, with the error of all that share its label."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet").select("vec_id", "embedding", "label")
+    books = vector_codes.train(vectors)
+    coded = stored(vector_codes.compress(vectors, books).drop("embedding"), "vector-codes")
+    by_label = stored(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")),
+                      "label-errors")
+    digest = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's weight by its likeness to the benchmark, and the rank of the twentieth drawn."""
+    return resample(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))

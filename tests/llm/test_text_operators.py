@@ -45,13 +45,14 @@ def test_token_ids_equal_the_librarys_and_decode_to_the_text(spark):
     library = tiktoken.Encoding("plain", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     ids = documents(spark).select("doc_id", "text", byte_bpe.encode(F.col("text"), path).alias("ids"))
     rows = ids.select("*", byte_bpe.decode(F.col("ids"), path).alias("back"),
-                      byte_bpe.packed(F.col("ids")).alias("packed")).collect()
+                      byte_bpe.round_trip(F.col("text"), path).alias("both")).collect()
     assert len(rows) == len(texts())
     for row in rows:
         text = row["text"] or ""
         assert row["ids"] == library.encode_ordinary(text)
         assert bytes(row["back"]) == text.encode()
-        assert bytes(row["packed"]) == b"".join(i.to_bytes(4, "little") for i in row["ids"])
+        assert bytes(row["both"]["ids"]) == b"".join(i.to_bytes(4, "little") for i in row["ids"])
+        assert bytes(row["both"]["decoded"]) == text.encode()
 
 
 def quality_by_hand(text: str | None) -> tuple[int, ...]:
