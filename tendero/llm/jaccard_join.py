@@ -10,11 +10,12 @@ Only components are wanted, so a block doesn't give all its pairs. First each
 group is held against the nearest one before and after it in a block, and each
 member against the first of its group. What these links join needs no further
 look; pairs of groups that are still apart and may hold similar members are
-then expanded, and every such pair of members is compared exactly. So no link
-is lost, and a large group of near copies costs few comparisons of whole sets.
+then expanded and compared, first the closest pair between any two components
+and then all that this leaves apart. So no link is lost, and a large group of
+near copies costs few comparisons of whole sets.
 
-Counts of shingles in a few ranges of their hashes bound how much two sets
-differ, which rules most pairs out inside the block.
+Sketches bound how much two sets differ and rule most pairs out: each shingle
+that only one set has changes one bit of a parity by hash, and a count by one.
 """
 
 from __future__ import annotations
@@ -39,15 +40,21 @@ from tendero.session import stored
 CHUNK, OFTEN = 1 << 21, 8
 #: So many of the most frequent shingles are put last in the order; any order gives the same links.
 FREQUENT = 1 << 18
-#: Ranges of hashes whose shingles a set counts.
-RANGES = 64
+#: Bits of a short parity and ranges of hashes whose shingles are counted; blocks hold both.
+BITS, RANGES = 512, 32
 #: Groups of one block that a slice holds, and pairs compared at once.
 SLICE, AT_ONCE = 4096, 1 << 16
 
 DESCRIBED = StructType([
     StructField("n", LongType(), False), StructField("digest", BinaryType(), False),
     StructField("group", BinaryType(), False), StructField("prefix", ArrayType(LongType(), False), False),
-    StructField("ranges", BinaryType(), False)])
+    StructField("sketch", BinaryType(), False), StructField("parity", BinaryType(), False)])
+
+
+def parity(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """Whether an odd number of hashes fall on each of some bits, a power of two."""
+    odd = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool), bitorder="little")
 
 
 def shingle_hashes(text: str | None, shingle_words: int) -> np.ndarray:
@@ -93,21 +100,22 @@ def frequent_shingles(docs: DataFrame, text: str, shingle_words: int) -> pd.Data
 
 
 def describe(frequent: pd.DataFrame, shingle_words: int, percent: int) -> Callable[[str | None], tuple]:
-    """What the join needs of a text: size, digests of its set and group, prefix and range counts."""
+    """What the join needs of a text: size, digests of its set and group, prefix and sketches."""
     last = np.append(frequent["shingle"].to_numpy(np.uint64), np.uint64(2**64 - 1))
     counts = np.append(frequent["n"].to_numpy(np.int64), 0)
 
-    def described(text: str | None) -> tuple[int, bytes, bytes, np.ndarray, bytes]:
+    def described(text: str | None) -> tuple[int, bytes, bytes, np.ndarray, bytes, bytes]:
         hashes = shingle_hashes(text, shingle_words)
         size = len(hashes)
         places = np.searchsorted(last, hashes)
         order = np.lexsort((hashes, np.where(last[places] == hashes, counts[places], 0)))
         # two sets that share `percent` of their union share as much of each, so miss at most the rest
         prefix = hashes[order[:size - -(-percent * size // 100) + 1]]
-        ranges = np.bincount((hashes >> np.uint64(58)).astype(np.int64), minlength=RANGES)
+        ranges = np.bincount((hashes >> np.uint64(59)).astype(np.int64), minlength=RANGES)
+        sketch = parity(hashes, BITS).tobytes() + np.minimum(ranges, 255).astype(np.uint8).tobytes()
         return (size, xxh3_128_digest(hashes.tobytes()),
                 xxh3_128_digest(prefix.tobytes() + size.to_bytes(8, "little")),
-                prefix.view(np.int64), np.minimum(ranges, 255).astype(np.uint8).tobytes())
+                prefix.view(np.int64), sketch, parity(hashes, max(BITS, 1 << size.bit_length())).tobytes())
 
     return described
 
@@ -131,7 +139,9 @@ def near_pairs(percent: int, every: bool) -> Callable[[Iterator[pd.DataFrame]],
         place, n, component, reach, own = (
             rows[c].to_numpy(np.int64) for c in ("place", "n", "component", "reach", "own"))
         crossing = keys[:, 1] != keys[:, 2]  # two slices meet: pairs inside one are compared elsewhere
-        ranges = np.frombuffer(b"".join(rows["ranges"]), np.uint8).reshape(-1, RANGES).astype(np.int16)
+        sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(-1, BITS // 8 + RANGES)
+        odd = np.ascontiguousarray(sketches[:, :BITS // 8]).view(np.uint64)
+        ranges = sketches[:, BITS // 8:].astype(np.int16)
         before, after = np.ones(len(rows), bool), np.ones(len(rows), bool)
         found, left, step = [], np.arange(len(rows)), 0
         while len(left):
@@ -147,7 +157,8 @@ def near_pairs(percent: int, every: bool) -> Callable[[Iterator[pd.DataFrame]],
             for start in range(0, len(left), AT_ONCE):
                 a = left[start:start + AT_ONCE][wanted[start:start + AT_ONCE]]
                 b = a + step
-                apart = np.abs(ranges[a] - ranges[b]).sum(1)
+                apart = np.maximum(np.bitwise_count(odd[a] ^ odd[b]).sum(1, dtype=np.int64),
+                                   np.abs(ranges[a] - ranges[b]).sum(1))
                 near = apart <= most_apart(n[a] + n[b], percent) + reach[a] + reach[b]
                 a, b = a[near], b[near]
                 after[a] = before[b] = False
@@ -177,6 +188,20 @@ def common(left: pa.Array, right: pa.Array) -> pa.Array:
                      for a, b in zip(left, right)], pa.int64())
 
 
+@F.arrow_udf(returnType=LongType())
+def least_apart(left: pa.Array, right: pa.Array) -> pa.Array:
+    """How many shingles only one of two sets has, at least, by their parities."""
+    def folded(value: np.ndarray, size: int) -> np.ndarray:
+        return np.bitwise_xor.reduce(value.reshape(-1, size))
+
+    found = []
+    for a, b in zip(left, right):
+        a, b = np.frombuffer(a.as_buffer(), np.uint8), np.frombuffer(b.as_buffer(), np.uint8)
+        size = min(len(a), len(b))
+        found.append(int(np.bitwise_count(folded(a, size) ^ folded(b, size)).sum(dtype=np.int64)))
+    return pa.array(found, pa.int64())
+
+
 class Join:
     """The steps of one join; tables between them lie in the shared work folder."""
 
@@ -207,7 +232,7 @@ class Join:
         `groups` has each group's `component` and `reach`, the most by which a
         member differs from the first; without it only the nearest are paired.
         """
-        rows = self.blocks.join(self.sets.select("place", "ranges"), "place")
+        rows = self.blocks.join(self.sets.select("place", "sketch"), "place")
         if groups is None:
             rows = rows.withColumns({"component": F.col("place"), "reach": F.lit(0).cast("long")})
         else:
@@ -248,6 +273,24 @@ class Join:
                     (100 * F.col("common") >= self.percent * (F.col("sizes") - F.col("common"))).alias("linked")),
             "compared-pairs")
 
+    def near(self, pairs: DataFrame) -> DataFrame:
+        """Keep pairs of sets that may be linked by their long parities; adds `least`, a bound."""
+        pairs = stored(pairs, "member-pairs")
+        left, right = (self.sets.select(F.col("place").alias(name), F.col("n").alias(f"n_{name}"),
+                                        F.col("parity").alias(f"parity_{name}")) for name in "ab")
+        sizes = F.col("n_a") + F.col("n_b")
+        most = sizes - 2 * F.ceil(self.percent * sizes / (100 + self.percent))
+        return stored(pairs.join(left, "a").join(right, "b").select(
+            "a", "b", most.alias("most"), least_apart("parity_a", "parity_b").alias("least"))
+            .where("least <= most").drop("most"), "near-pairs")
+
+    def still_apart(self, pairs: DataFrame, placed: DataFrame) -> DataFrame:
+        """Pairs whose sets have different components, `low` and `high`."""
+        a, b = (placed.select(F.col("place").alias(name), F.col("component").alias(f"of_{name}")) for name in "ab")
+        return stored(pairs.join(a, "a").join(b, "b").where("of_a != of_b").select(
+            "a", "b", "least", F.least("of_a", "of_b").alias("low"), F.greatest("of_a", "of_b").alias("high")),
+            "pairs-apart")
+
     def with_components(self, links: DataFrame) -> DataFrame:
         """The distinct sets with the `component` that links give them."""
         roots = stored(smallest_reachable(links), "roots").toDF("place", "root")
@@ -257,7 +300,7 @@ class Join:
     def components(self) -> DataFrame:
         """All distinct sets with their final `component`."""
         own = self.members.where("place != head").select(F.col("head").alias("a"), F.col("place").alias("b"))
-        first = self.compared(self.candidates(None).union(own))
+        first = self.compared(self.near(self.candidates(None)).select("a", "b").union(own))
         links = first.where("linked").select("a", "b")
         placed = self.with_components(links)
         reach = (first.join(own, ["a", "b"], "left_semi").groupBy(F.col("a").alias("place"))
@@ -270,17 +313,22 @@ class Join:
             "place", F.when(split, -1 - F.col("place")).otherwise(F.col("component")).alias("component"),
             F.coalesce("reach", F.lit(0)).alias("reach")), "group-components")
         itself = groups.where("component < 0").select(F.col("place").alias("a"), F.col("place").alias("b"))
-        left, right = (placed.select(F.col("head").alias(group), F.col("place").alias(name),
-                                     F.col("component").alias(f"{name}_component"))
+        group_pairs = stored(self.candidates(groups).union(itself), "group-pairs")
+        left, right = (placed.select(F.col("head").alias(group), F.col("place").alias(name))
                        for group, name in (("a", "x"), ("b", "y")))
-        apart = (stored(self.candidates(groups).union(itself), "group-pairs").join(left, "a").join(right, "b")
-                 .where("x_component != y_component")
+        pairs = (group_pairs.join(left, "a").join(right, "b").where("x != y")
                  .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
                  .join(first, ["a", "b"], "left_anti"))
-        more = self.compared(apart).where("linked").select("a", "b")
-        if more.isEmpty():
-            return placed
-        return self.with_components(more.union(links))
+        near = self.near(pairs)
+        for closest in (True, False):
+            pairs = self.still_apart(near, placed)
+            chosen = pairs
+            if closest:
+                chosen = pairs.groupBy("low", "high").agg(F.min_by(F.struct("a", "b"), "least").alias("p")).select("p.*")
+            more = self.compared(chosen.select("a", "b")).where("linked").select("a", "b")
+            links = links.union(more)
+            placed = self.with_components(links)
+        return placed
 
 
 def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
