@@ -1,10 +1,12 @@
 """Rules that read customer profile fields out of call transcript lines.
 
-Each rule is a function from a line Column to a Column, so it can run on an
-exploded table of lines or inside ``transform`` over a call's array of lines
-without leaving the JVM. A rule searches for the first (leftmost) hit in the
-line; patterns follow Python ``re`` semantics, rewritten for Java regex with
-Unicode classes. The rules, in the order they are tried on a line:
+A rule is data: the fields it writes, a pattern whose groups hold their values
+and how values are written. A list of rules compiles into one Column over a
+line, so it can run on an exploded table of lines or inside ``transform`` over a
+call's array of lines without leaving the JVM. A rule searches for the first
+(leftmost) hit in the line; the first rule of the list that fires ends the line.
+
+``DEFAULT_RULES``, in the order they are tried:
 
 1. phone   - fires only when the hit holds a valid 7-15 digit phone
 2. age     - ``Tengo N años`` (case-sensitive)
@@ -13,10 +15,16 @@ Unicode classes. The rules, in the order they are tried on a line:
 4. name    - two or more words after ``me llamo``, ``soy``, ``con``, ``habla``
 5. e-mail  - first ``local@domain.tld``
 6. city    - words after ``soy de``, ``vivo en``, ``ciudad es``, ``resido en``
+
+``STRICT_RULES`` avoid most false hits of these: "Soy de Lima" names a city and
+nobody, and "a las 3 p.m." says nothing of gender.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,130 +32,122 @@ from tendero.functions.text import WS, strip_ws, title_case
 
 #: Prefix that marks a line spoken by the customer.
 CUSTOMER_PREFIX = "Cliente:"
-
-# Lead-ins of a phone number, tried in this order at each position.
-PHONE_PATTERN = rf"(?iU)(?:número es|teléfono es|es el|es){WS}*([+\d\s\x1c-\x1f.\-()]+)"
-PHONE_JUNK = r"(?U)[.\-\s\x1c-\x1f()\[\]]"
 VALID_PHONE = r"(?U)\A\+?\d{7,15}\z"
 
-AGE_PATTERN = rf"(?U)[Tt]engo{WS}+(\d{{1,3}}){WS}+años"
-
-# A whole word: not preceded or followed by a letter, digit or underscore.
-_NOT_WORD = r"[\p{L}\p{N}_]"
-GENDER_WORDS = r"femenino|masculino|mujer|hombre|no binario|otro"
-GENDER_SHORT_WORDS = r"femenino|masculino|mujer|hombre|f|m|no binario|nobinario|no-binario|otro"
-GENDER_PATTERN = rf"(?iU)(?<!{_NOT_WORD})({GENDER_WORDS})(?!{_NOT_WORD})"
-GENDER_SHORT_PATTERN = rf"(?iU)(?<!{_NOT_WORD})({GENDER_SHORT_WORDS})(?!{_NOT_WORD})"
-#: Short forms that mean "other"; the rest of rule b fires with no value.
-GENDER_OTHER = ("no binario", "nobinario", "no-binario", "otro")
 
-# Letters of a name or city word: a-z and á é í ó ú ñ, in either case.
-# Only the lead-in words ignore case; other letters (ü, İ, ...) end a word.
-_LETTER = "A-Za-zÁÉÍÓÚÑáéíóúñ"
-NAME_PATTERN = (rf"(?U)(?iu:me llamo|soy|con|habla){WS}+"
-                rf"([{_LETTER}][{_LETTER}]+(?: [{_LETTER}][{_LETTER}]+)+)")
-EMAIL_PATTERN = r"([a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,})"
-CITY_PATTERN = (rf"(?U)(?iu:soy de|vivo en|ciudad es|resido en){WS}+"
-                rf"([{_LETTER}][{_LETTER}]+(?:{WS}+[{_LETTER}]+)*)")
+@dataclass(frozen=True)
+class Rule:
+    """One mining rule; lists of them can be kept as JSON or in a table.
 
+    ``pattern`` is a Java regular expression with a group for each of the one
+    or two ``fields``; groups match at least one character. ``value`` says how a
+    group is written: ``text`` as it is, ``lower``, ``title`` or ``capital``
+    case, or ``phone``: digits and ``+`` only, and the rule fires only if 7 to
+    15 digits are left. With ``recode`` a group's lower-case text is looked up
+    instead, and the rule fires with a null for text that isn't there.
 
-def _null_str() -> Column:
-    return F.lit(None).cast("string")
+    ``search`` is what the pattern is held against: the ``line`` with its
+    speaker tag, the ``answer`` after the tag, or the line with ``every_tag``
+    removed; the last two are stripped of white space.
+    """
 
+    fields: tuple[str, ...]
+    pattern: str
+    value: str = "text"
+    search: str = "answer"
+    recode: dict[str, str] | None = None
 
-def _first_group(line: Column, pattern: str) -> Column:
-    """Group 1 of the leftmost match, or null when there is none.
 
-    Every group used here matches at least one character, so an empty
-    extract means no match.
-    """
-    return F.nullif(F.regexp_extract(line, pattern, 1), F.lit(""))
+# A whole word: not preceded or followed by a letter, digit or underscore.
+_NOT_WORD = r"[\p{L}\p{N}_]"
+# Letters of a name or city word: a-z and á é í ó ú ñ, in either case.
+# Only the lead-in words ignore case; other letters (ü, İ, ...) end a word.
+_WORD = "[A-Za-zÁÉÍÓÚÑáéíóúñ][A-Za-zÁÉÍÓÚÑáéíóúñ]+"
+
+# Lead-ins of a phone number are tried in this order at each position.
+PHONE = Rule(("telefono",), rf"(?iU)(?:número es|teléfono es|es el|es){WS}*([+\d\s\x1c-\x1f.\-()]+)",
+             value="phone", search="every_tag")
+AGE = Rule(("edad",), rf"(?U)[Tt]engo{WS}+(\d{{1,3}}){WS}+años", search="line")
+GENDER = Rule(("genero",), rf"(?iU)(?<!{_NOT_WORD})(femenino|masculino|mujer|hombre|no binario|otro)(?!{_NOT_WORD})",
+              value="capital", search="line")
+GENDER_SHORT = Rule(
+    ("genero",), rf"(?iU)(?<!{_NOT_WORD})(femenino|masculino|mujer|hombre|f|m|no binario|nobinario|no-binario|otro)"
+                 rf"(?!{_NOT_WORD})",
+    search="line", recode=dict.fromkeys(("no binario", "nobinario", "no-binario", "otro"), "Otro"))
+NAME = Rule(("nombre", "apellido"), rf"(?U)(?iu:me llamo|soy|con|habla){WS}+({_WORD}) ({_WORD}(?: {_WORD})*)",
+            search="line")
+EMAIL = Rule(("email",), r"([a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,})", value="lower", search="line")
+CITY = Rule(("ciudad",), rf"(?U)(?iu:soy de|vivo en|ciudad es|resido en){WS}+"
+                         rf"({_WORD}(?:{WS}+[A-Za-zÁÉÍÓÚÑáéíóúñ]+)*)", value="title", search="line")
+
+DEFAULT_RULES = (PHONE, AGE, GENDER, GENDER_SHORT, NAME, EMAIL, CITY)
+
+_L = "[a-záéíóúüñ]"
+STRICT_RULES = (
+    Rule(("email",), r"(?iu)([a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,})", value="lower"),
+    Rule(("telefono",), r"([+(]?[0-9][0-9 .()-]{6,})", value="phone"),
+    Rule(("edad",), r"(?iu)tengo ([0-9]{1,3}) años"),
+    Rule(("ciudad",), rf"(?iu)(?:soy de|vivo en|ciudad es|resido en) ({_L}+(?: (?!desde ){_L}+)*)", value="title"),
+    Rule(("nombre", "apellido"), rf"(?iu)(?:me llamo|nombre es|habla|soy|^con) ({_L}+) ({_L}+(?:[ '-]{_L}+)*)"),
+    Rule(("genero",), r"(?iu)^(?:soy )?(femenino|masculino|mujer|hombre|no[ -]?binario|[fm]$)"),
+)
 
 
 def is_customer_line(line: Column) -> Column:
     return line.startswith(CUSTOMER_PREFIX)
 
 
-def phone_of(line: Column) -> Column:
-    """The phone on a customer line, ``+`` kept, or null.
-
-    Every ``Cliente:`` is removed and the rest stripped. Only the first hit
-    is tested: when it does not hold 7-15 digits the rule does not fire.
-    """
-    content = strip_ws(F.replace(line, F.lit(CUSTOMER_PREFIX), F.lit("")))
-    hit = F.regexp_extract(content, PHONE_PATTERN, 1)
-    cleaned = F.regexp_replace(hit, PHONE_JUNK, "")
-    return F.when(cleaned.rlike(VALID_PHONE), cleaned)
-
-
-def age_of(line: Column) -> Column:
-    """The age in ``Tengo N años`` as an integer (no range check), or null."""
-    return _first_group(line, AGE_PATTERN).cast("int")
-
-
 def _capitalize(c: Column) -> Column:
     return F.concat(F.upper(F.substr(c, F.lit(1), F.lit(1))), F.lower(F.substr(c, F.lit(2))))
 
 
-def gender_full_of(line: Column) -> Column:
-    """Rule a: a full gender word, first letter upper-case; null if none."""
-    return _capitalize(_first_group(line, GENDER_PATTERN))
+def _phone(c: Column) -> Column:
+    digits = F.regexp_replace(c, r"(?U)[^\d+]", "")
+    return F.when(digits.rlike(VALID_PHONE), digits)
 
 
-def gender_short_fired(line: Column) -> Column:
-    """Rule b fires on any full or short gender word."""
-    return line.rlike(GENDER_SHORT_PATTERN)
+SEARCHED = {
+    "line": lambda line: line,
+    "answer": lambda line: strip_ws(F.substr(line, F.lit(len(CUSTOMER_PREFIX) + 1))),
+    "every_tag": lambda line: strip_ws(F.replace(line, F.lit(CUSTOMER_PREFIX), F.lit(""))),
+}
+WRITTEN = {"text": lambda value: value, "lower": F.lower, "title": title_case, "capital": _capitalize,
+           "phone": _phone}
 
 
-def gender_short_value(line: Column) -> Column:
-    """Rule b's value: ``Otro`` for the "other" words, else null."""
-    word = F.lower(F.regexp_extract(line, GENDER_SHORT_PATTERN, 1))
-    return F.when(word.isin(*GENDER_OTHER), F.lit("Otro")).otherwise(_null_str())
+def group_of(line: Column, rule: Rule, at: int = 0) -> Column:
+    """What a rule's pattern finds for one of its fields, or null without a hit."""
+    return F.nullif(F.regexp_extract(SEARCHED[rule.search](line), rule.pattern, at + 1), F.lit(""))
 
 
-def name_of(line: Column) -> Column:
-    """Struct (nombre, apellido): first word and the rest, or null."""
-    full = _first_group(line, NAME_PATTERN)
-    parts = F.split(full, " ", 2)
-    return F.when(full.isNotNull(),
-                  F.struct(F.get(parts, 0).alias("nombre"), F.get(parts, 1).alias("apellido")))
+def value_of(line: Column, rule: Rule, at: int = 0) -> Column:
+    """The value that a rule gives for one of its fields, as text, or null."""
+    found = group_of(line, rule, at)
+    if rule.recode is None:
+        return WRITTEN[rule.value](found)
+    value = F.lit(None).cast("string")
+    for text, code in rule.recode.items():
+        value = F.when(F.lower(found) == text, code).otherwise(value)
+    return value
 
 
-def email_of(line: Column) -> Column:
-    """The first e-mail address, lower-cased, or null."""
-    return F.lower(_first_group(line, EMAIL_PATTERN))
+def fired(line: Column, rule: Rule) -> Column:
+    """Whether a rule fires on a line."""
+    return (value_of(line, rule) if rule.recode is None else group_of(line, rule)).isNotNull()
 
 
-def city_of(line: Column) -> Column:
-    """The city words, title-cased with inner whitespace kept, or null."""
-    return title_case(_first_group(line, CITY_PATTERN))
+def line_hit(line: Column, rules: Sequence[Rule] = DEFAULT_RULES) -> Column:
+    """The first rule that fires on a customer line, as (regla, valor, valor2).
 
-
-def line_hit(line: Column) -> Column:
-    """The first rule that fires on a customer line, as (campo, valor, valor2).
-
-    ``campo`` names the field written; the name rule writes ``nombre`` and
-    ``apellido`` (``valor2``). Rule b of gender may write a null value.
-    Null when no rule fires.
+    ``regla`` is the rule's place in the list; ``valor2`` is the value of its
+    second field. Null when no rule fires.
     """
-    def hit(field: str, value: Column, value2: Column | None = None) -> Column:
-        value2 = _null_str() if value2 is None else value2
-        return F.struct(F.lit(field).alias("campo"), value.cast("string").alias("valor"),
-                        value2.alias("valor2"))
-
-    phone = phone_of(line)
-    age = age_of(line)
-    gender = gender_full_of(line)
-    name = name_of(line)
-    email = email_of(line)
-    city = city_of(line)
-    return (F.when(phone.isNotNull(), hit("telefono", phone))
-            .when(age.isNotNull(), hit("edad", age))
-            .when(gender.isNotNull(), hit("genero", gender))
-            .when(gender_short_fired(line), hit("genero", gender_short_value(line)))
-            .when(name.isNotNull(), hit("nombre", name["nombre"], name["apellido"]))
-            .when(email.isNotNull(), hit("email", email))
-            .when(city.isNotNull(), hit("ciudad", city)))
+    hit = F.lit(None).cast("struct<regla:int,valor:string,valor2:string>")
+    for place, rule in reversed(list(enumerate(rules))):
+        second = value_of(line, rule, 1) if len(rule.fields) > 1 else F.lit(None).cast("string")
+        hit = F.when(fired(line, rule), F.struct(
+            F.lit(place).alias("regla"), value_of(line, rule).alias("valor"), second.alias("valor2"))).otherwise(hit)
+    return hit
 
 
 def transcript_lines(text: Column) -> Column:
@@ -155,28 +155,23 @@ def transcript_lines(text: Column) -> Column:
     return F.split(strip_ws(text), "\n", -1)
 
 
-def line_hits(text: Column) -> Column:
+def line_hits(text: Column, rules: Sequence[Rule] = DEFAULT_RULES) -> Column:
     """The hit of every customer line of a transcript that fires, in order."""
     lines = F.filter(transcript_lines(text), is_customer_line)
-    return F.filter(F.transform(lines, line_hit), lambda h: h.isNotNull())
+    return F.filter(F.transform(lines, lambda line: line_hit(line, rules)), lambda h: h.isNotNull())
 
 
-def fields_from_hits(hits: Column) -> dict[str, Column]:
+def fields_from_hits(hits: Column, rules: Sequence[Rule] = DEFAULT_RULES) -> dict[str, Column]:
     """The seven ``*_llamada`` fields from a call's line hits: across lines
     the last firing of a field wins, even when it writes null."""
     def last(field: str) -> Column:
-        return F.try_element_at(F.filter(hits, lambda h: h["campo"] == field), F.lit(-1))
-
-    nombre = last("nombre")
-    return {
-        "nombre_llamada": nombre["valor"],
-        "apellido_llamada": nombre["valor2"],
-        "email_llamada": last("email")["valor"],
-        "telefono_llamada": last("telefono")["valor"],
-        "ciudad_llamada": last("ciudad")["valor"],
-        "edad_llamada": last("edad")["valor"].cast("int"),
-        "genero_llamada": last("genero")["valor"],
-    }
+        places = [[place for place, rule in enumerate(rules) if rule.fields[at:at + 1] == (field,)]
+                  for at in (0, 1)]
+        hit = F.try_element_at(F.filter(hits, lambda h: h["regla"].isin(*places[0], *places[1])), F.lit(-1))
+        return F.when(hit["regla"].isin(*places[0]), hit["valor"]).otherwise(hit["valor2"])
+
+    return {column: last(column.removesuffix("_llamada")).cast("int" if column == "edad_llamada" else "string")
+            for column in MINED_COLUMNS}
 
 
 #: Output order of the mined fields.

@@ -13,9 +13,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tendero.functions import mining
 from tendero.operators import (approx, constraints, insert_ignore, integrity, normalize, persons,
                                profiling, subset, transcripts)
-from tendero.plans import extract, load, merge, refresh, repair, reports, views
+from tendero.plans import extract, ledger, load, merge, refresh, repair, reports, views
 from tendero.schema import SPECS, STORED
 from tendero.session import fresh_dir
 from tendero.sources import landed, staging_csv
@@ -148,6 +149,11 @@ def mine_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transcripts.mine_calls(_t(spark, tables_dir, "llamadas"))
 
 
+def mine_calls_with_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mine each call transcript with the strict rules, which avoid most false hits."""
+    return transcripts.mine_calls(_t(spark, tables_dir, "llamadas"), mining.STRICT_RULES)
+
+
 def call_mining_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per profile field, how many calls yield it, out of all calls."""
     return transcripts.call_mining_stats(_t(spark, tables_dir, "llamadas"))
@@ -563,6 +569,25 @@ def insert_ignore_landed_lines(spark: SparkSession, tables_dir: str) -> DataFram
     return inserted
 
 
+def merge_landed_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the shop tables, merge all landed users, orders and lines, and account for each record."""
+    return merge.merge_landed_all(_t(spark, tables_dir, "respuestas_api"), _loaded(spark, tables_dir))
+
+
+def stage_counts_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that came, were turned away and were stored per table, by a load and a merge after it."""
+    tables = _loaded(spark, tables_dir)
+    merge.merge_landed_all(_t(spark, tables_dir, "respuestas_api"), tables)
+    return ledger.batch_counts(tables)
+
+
+def stale_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored orders, after a load and a merge, that the shop has since sent with other values."""
+    responses, tables = _t(spark, tables_dir, "respuestas_api"), _loaded(spark, tables_dir)
+    merge.merge_landed_all(responses, tables)
+    return merge.stale_orders(responses, tables.read("pedidos"))
+
+
 def load_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the five tables into new stored tables; rows quarantined per
     table and broken rule."""

@@ -14,7 +14,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     `links` has two columns of the same type; returns `node` and `root`. Rounds
     of the two star operations hang neighbours below the smallest node that
     each node sees, until every component is a star. Each is a minimum by key
-    and a join back, so a node with very many links is never gathered.
+    and a join back from a stored table, so that the links of a node with very
+    many can be split over tasks.
     """
     a, b = links.columns
     edges = links.where(F.col(a) != F.col(b)).select(
@@ -27,10 +28,11 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         if settled:
             return edges
         both = edges.union(edges.select("root", "node")).toDF("node", "other")
-        least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
+        least = stored(both.groupBy("node").agg(F.least("node", F.min("other")).alias("least")), "least")
         raised = (both.where("other > node").join(least, "node")
                   .select(F.col("other").alias("node"), F.col("least").alias("root")).distinct())
-        lowest = raised.groupBy("node").agg(F.min("root").alias("least"))
+        raised = stored(raised, "raised")
+        lowest = stored(raised.groupBy("node").agg(F.min("root").alias("least")), "lowest")
         met = raised.join(lowest, "node")
         edges = (met.select("node", F.col("least").alias("root"))
                  .union(met.select("root", "least"))

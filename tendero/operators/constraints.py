@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendero.schema import SPECS, TableSpec
+from tendero.session import stored
 
 
 def rule_predicates(spec: TableSpec) -> list[tuple[str, Column]]:
@@ -34,7 +35,8 @@ def with_broken_rules(df: DataFrame, spec: TableSpec,
     out = df
     for col, parent in (parents or {}).items():
         flag = f"__has_{col}"
-        keys = parent.select(F.col(col)).where(F.col(col).isNotNull()).distinct() \
+        # stored, so that a parent of very many rows can be split
+        keys = stored(parent.select(F.col(col)).where(F.col(col).isNotNull()).distinct(), "parent-keys") \
             .withColumn(flag, F.lit(True))
         out = out.join(keys, col, "left")
         checks.append((f"padre:{col}", F.col(col).isNotNull() & F.col(flag).isNull()))

@@ -12,10 +12,12 @@ same result in rounds of set operations instead of a loop over rows:
 
 Each round is distributed: the first row per key value is a plain
 aggregate, so a key value shared by a huge number of rows is reduced
-map-side. The first round settles every row without a conflict; later
-rounds only see rows in conflict chains, and each round's remainder is
-checkpointed to the shared checkpoint folder to keep lineage short. With a
-single key one aggregate settles everything.
+map-side. Only key values that several rows share are joined back, from a
+stored table, so that a placeholder e-mail on very many rows can be split
+over tasks. The first round settles every row without a conflict; later
+rounds only see rows in conflict chains, and each round's outcome is written
+to the shared work folder to keep lineage short. With a single key one
+aggregate settles everything.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tendero.session import stored
+
 ORDER = "__orden"
 
 
@@ -68,16 +72,14 @@ def insert_ignore(batch: DataFrame, keys: Sequence[str], order: Column,
 
     accepted: list[DataFrame] = []
     while True:
-        flagged = cand
-        for k in keys:
-            first = (cand.where(F.col(k).isNotNull()).groupBy(k)
-                     .agg(F.min(ORDER).alias(f"__min_{k}")))
-            flagged = flagged.join(first, k, "left")
-        wins = None
+        flagged, wins = cand, F.lit(True)
         for k in keys:
-            w = F.col(k).isNull() | (F.col(ORDER) == F.col(f"__min_{k}"))
-            wins = w if wins is None else wins & w
-        decided = flagged.select(*cols, ORDER, wins.alias("__gana")).checkpoint()
+            shared = stored(cand.where(F.col(k).isNotNull()).groupBy(k)
+                            .agg(F.min(ORDER).alias(f"__min_{k}"), F.count(F.lit(1)).alias("__n"))
+                            .where("__n > 1").drop("__n"), "repeated-keys")
+            flagged = flagged.join(shared, k, "left")
+            wins &= F.col(f"__min_{k}").isNull() | (F.col(ORDER) == F.col(f"__min_{k}"))
+        decided = stored(flagged.select(*cols, ORDER, wins.alias("__gana")), "insert-round")
         winners = decided.where("__gana").select(*cols, ORDER)
         accepted.append(winners.select(*cols))
         rest = _without_taken(decided.where(~F.col("__gana")).select(*cols, ORDER), winners, keys)

@@ -7,6 +7,8 @@ so the work is a single projection over the calls.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,46 +31,48 @@ def customer_lines(calls: DataFrame) -> DataFrame:
 
 def mine_phone(lines: DataFrame) -> DataFrame:
     return lines.select("llamada_id", "linea",
-                        mining.phone_of(F.col("texto")).alias("telefono"))
+                        mining.value_of(F.col("texto"), mining.PHONE).alias("telefono"))
 
 
 def mine_age(lines: DataFrame) -> DataFrame:
-    return lines.select("llamada_id", "linea", mining.age_of(F.col("texto")).alias("edad"))
+    return lines.select("llamada_id", "linea",
+                        mining.value_of(F.col("texto"), mining.AGE).cast("int").alias("edad"))
 
 
 def mine_gender(lines: DataFrame) -> DataFrame:
     """Rule a, else rule b; ``disparo`` tells whether either fired."""
     t = F.col("texto")
-    full = mining.gender_full_of(t)
-    fired = full.isNotNull() | mining.gender_short_fired(t)
-    value = F.when(full.isNotNull(), full).otherwise(mining.gender_short_value(t))
-    return lines.select("llamada_id", "linea", fired.alias("disparo"),
-                        F.when(fired, value).alias("genero"))
+    full = mining.value_of(t, mining.GENDER)
+    return lines.select("llamada_id", "linea",
+                        (full.isNotNull() | mining.fired(t, mining.GENDER_SHORT)).alias("disparo"),
+                        F.coalesce(full, mining.value_of(t, mining.GENDER_SHORT)).alias("genero"))
 
 
 def mine_name(lines: DataFrame) -> DataFrame:
-    name = mining.name_of(F.col("texto"))
-    return lines.select("llamada_id", "linea", name["nombre"].alias("nombre"),
-                        name["apellido"].alias("apellido"))
+    return lines.select("llamada_id", "linea",
+                        *[mining.value_of(F.col("texto"), mining.NAME, at).alias(field)
+                          for at, field in enumerate(mining.NAME.fields)])
 
 
 def mine_email(lines: DataFrame) -> DataFrame:
-    return lines.select("llamada_id", "linea", mining.email_of(F.col("texto")).alias("email"))
+    return lines.select("llamada_id", "linea", mining.value_of(F.col("texto"), mining.EMAIL).alias("email"))
 
 
 def mine_city(lines: DataFrame) -> DataFrame:
-    return lines.select("llamada_id", "linea", mining.city_of(F.col("texto")).alias("ciudad"))
+    return lines.select("llamada_id", "linea", mining.value_of(F.col("texto"), mining.CITY).alias("ciudad"))
 
 
-def mine_calls(calls: DataFrame) -> DataFrame:
-    """One row per call with the seven ``*_llamada`` fields.
+def mine_calls(calls: DataFrame, rules: Sequence[mining.Rule] = mining.DEFAULT_RULES) -> DataFrame:
+    """One row per call with the seven ``*_llamada`` fields, by a list of rules.
 
-    The line hits are computed once per call in their own projection and
-    the seven fields are read from them, so each transcript is mined once.
+    On a line the first rule that fires wins; across lines the last value of a
+    field does. Fields that no rule writes are null. The line hits are computed
+    once per call in their own projection and the seven fields are read from
+    them, so each transcript is mined once.
     """
     hits = calls.select("llamada_id", "usuario_id",
-                        mining.line_hits(F.col("transcripcion")).alias("__hits"))
-    fields = mining.fields_from_hits(F.col("__hits"))
+                        mining.line_hits(F.col("transcripcion"), rules).alias("__hits"))
+    fields = mining.fields_from_hits(F.col("__hits"), rules)
     return hits.select("llamada_id", "usuario_id",
                        *[fields[c].alias(c) for c in mining.MINED_COLUMNS])
 

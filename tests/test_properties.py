@@ -50,12 +50,15 @@ def test_line_rules(samples):
     values, df = samples
     lines = df.select("i", F.concat(F.lit("Cliente: "), F.col("s")).alias("l"))
     out = lines.select(
-        "i", "l", mining.phone_of(F.col("l")).alias("ph"), mining.age_of(F.col("l")).alias("age"),
-        mining.gender_full_of(F.col("l")).alias("ga"),
-        mining.gender_short_fired(F.col("l")).alias("gbf"),
-        mining.gender_short_value(F.col("l")).alias("gbv"),
-        mining.name_of(F.col("l")).alias("name"), mining.email_of(F.col("l")).alias("em"),
-        mining.city_of(F.col("l")).alias("city")).orderBy("i").collect()
+        "i", "l", mining.value_of(F.col("l"), mining.PHONE).alias("ph"),
+        mining.value_of(F.col("l"), mining.AGE).cast("int").alias("age"),
+        mining.value_of(F.col("l"), mining.GENDER).alias("ga"),
+        mining.fired(F.col("l"), mining.GENDER_SHORT).alias("gbf"),
+        mining.value_of(F.col("l"), mining.GENDER_SHORT).alias("gbv"),
+        mining.value_of(F.col("l"), mining.NAME).alias("first"),
+        mining.value_of(F.col("l"), mining.NAME, 1).alias("rest"),
+        mining.value_of(F.col("l"), mining.EMAIL).alias("em"),
+        mining.value_of(F.col("l"), mining.CITY).alias("city")).orderBy("i").collect()
     for row in out:
         line = row["l"]
         if line is None:
@@ -67,7 +70,7 @@ def test_line_rules(samples):
             assert (True, row["ga"]) == (fired, g), repr(line)
         else:
             assert (row["gbf"], row["gbv"] if row["gbf"] else None) == (fired, g), repr(line)
-        name = (row["name"]["nombre"], row["name"]["apellido"]) if row["name"] else None
+        name = (row["first"], row["rest"]) if row["first"] else None
         assert name == M.line_name(line), repr(line)
         assert row["em"] == M.line_email(line), repr(line)
         assert row["city"] == M.line_city(line), repr(line)
