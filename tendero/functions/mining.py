@@ -133,7 +133,7 @@ def value_of(line: Column, rule: Rule, at: int = 0) -> Column:
 
 def fired(line: Column, rule: Rule) -> Column:
     """Whether a rule fires on a line."""
-    return (value_of(line, rule) if rule.recode is None else group_of(line, rule)).isNotNull()
+    return (value_of(line, rule) if rule.value == "phone" else group_of(line, rule)).isNotNull()
 
 
 def line_hit(line: Column, rules: Sequence[Rule] = DEFAULT_RULES) -> Column:
@@ -165,10 +165,12 @@ def fields_from_hits(hits: Column, rules: Sequence[Rule] = DEFAULT_RULES) -> dic
     """The seven ``*_llamada`` fields from a call's line hits: across lines
     the last firing of a field wins, even when it writes null."""
     def last(field: str) -> Column:
-        places = [[place for place, rule in enumerate(rules) if rule.fields[at:at + 1] == (field,)]
-                  for at in (0, 1)]
-        hit = F.try_element_at(F.filter(hits, lambda h: h["regla"].isin(*places[0], *places[1])), F.lit(-1))
-        return F.when(hit["regla"].isin(*places[0]), hit["valor"]).otherwise(hit["valor2"])
+        first, second = ([place for place, rule in enumerate(rules) if rule.fields[at:at + 1] == (field,)]
+                         for at in (0, 1))
+        hit = F.try_element_at(F.filter(hits, lambda h: h["regla"].isin(*first, *second)), F.lit(-1))
+        if first and second:
+            return F.when(hit["regla"].isin(*first), hit["valor"]).otherwise(hit["valor2"])
+        return hit["valor2"] if second else hit["valor"]
 
     return {column: last(column.removesuffix("_llamada")).cast("int" if column == "edad_llamada" else "string")
             for column in MINED_COLUMNS}

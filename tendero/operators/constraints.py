@@ -28,17 +28,15 @@ def with_broken_rules(df: DataFrame, spec: TableSpec,
                       parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """``df`` plus ``reglas``: the names of the rules each row breaks.
 
-    ``parents`` maps a referencing column to the parent rows it must match;
-    a non-null value with no parent breaks ``padre:<column>``.
+    ``parents`` maps a referencing column to a table of the values it may have,
+    each once and never null; any other but null breaks ``padre:<column>``.
+    They are joined as read, so that a parent of very many rows can be split.
     """
     checks = rule_predicates(spec)
     out = df
     for col, parent in (parents or {}).items():
         flag = f"__has_{col}"
-        # stored, so that a parent of very many rows can be split
-        keys = stored(parent.select(F.col(col)).where(F.col(col).isNotNull()).distinct(), "parent-keys") \
-            .withColumn(flag, F.lit(True))
-        out = out.join(keys, col, "left")
+        out = out.join(parent.select(col).withColumn(flag, F.lit(True)), col, "left")
         checks.append((f"padre:{col}", F.col(col).isNotNull() & F.col(flag).isNull()))
     broken = F.filter(F.array(*[F.when(pred, F.lit(name)) for name, pred in checks]),
                       lambda r: r.isNotNull())
@@ -47,8 +45,13 @@ def with_broken_rules(df: DataFrame, spec: TableSpec,
 
 def quarantine(df: DataFrame, spec: TableSpec,
                parents: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Rows that break at least one rule, with their ``reglas``."""
-    return with_broken_rules(df, spec, parents).where(F.size("reglas") > 0)
+    """Rows that break at least one rule, with their ``reglas``.
+
+    Unlike stored ones, ``parents`` may repeat keys or lack them.
+    """
+    unique = {col: stored(parent.select(col).where(F.col(col).isNotNull()).distinct(), "parent-keys")
+              for col, parent in (parents or {}).items()}
+    return with_broken_rules(df, spec, unique).where(F.size("reglas") > 0)
 
 
 def violations(df: DataFrame, spec: TableSpec,

@@ -23,6 +23,7 @@ aggregate settles everything.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +50,15 @@ def _without_taken(batch: DataFrame, taken: DataFrame | None, keys: Sequence[str
     return batch
 
 
+def _shared_keys(cand: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Key values that several rows have, each in its own column, with the first row's order."""
+    values = [cand.where(F.col(k).isNotNull()).select(
+        *[F.col(c) if c == k else F.lit(None).cast(cand.schema[c].dataType).alias(c) for c in keys], ORDER)
+        for k in keys]
+    return stored(reduce(DataFrame.union, values).groupBy(*keys).agg(
+        F.min(ORDER).alias("__min"), F.count(F.lit(1)).alias("__n")).where("__n > 1").drop("__n"), "shared-keys")
+
+
 def insert_ignore(batch: DataFrame, keys: Sequence[str], order: Column,
                   existing: DataFrame | None = None) -> DataFrame:
     """Rows of ``batch`` that a sequential insert-or-skip would insert.
@@ -72,12 +82,11 @@ def insert_ignore(batch: DataFrame, keys: Sequence[str], order: Column,
 
     accepted: list[DataFrame] = []
     while True:
+        shared = _shared_keys(cand, keys)
         flagged, wins = cand, F.lit(True)
         for k in keys:
-            shared = stored(cand.where(F.col(k).isNotNull()).groupBy(k)
-                            .agg(F.min(ORDER).alias(f"__min_{k}"), F.count(F.lit(1)).alias("__n"))
-                            .where("__n > 1").drop("__n"), "repeated-keys")
-            flagged = flagged.join(shared, k, "left")
+            first = F.col("__min").alias(f"__min_{k}")
+            flagged = flagged.join(shared.where(F.col(k).isNotNull()).select(k, first), k, "left")
             wins &= F.col(f"__min_{k}").isNull() | (F.col(ORDER) == F.col(f"__min_{k}"))
         decided = stored(flagged.select(*cols, ORDER, wins.alias("__gana")), "insert-round")
         winners = decided.where("__gana").select(*cols, ORDER)
