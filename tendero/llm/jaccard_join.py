@@ -40,8 +40,9 @@ from tendero.session import stored
 CHUNK, OFTEN = 1 << 21, 8
 #: So many of the most frequent shingles are put last in the order; any order gives the same links.
 FREQUENT = 1 << 18
-#: Bits of a short parity and ranges of hashes whose shingles are counted; blocks hold both.
-BITS, RANGES = 512, 32
+#: Blocks hold a sketch of so many bytes. For sets below `LARGE` half of it is a parity and half
+#: counts by range of hashes; larger sets would flip too many bits and have counts by finer range.
+SKETCH, LARGE = 128, 1200
 #: Groups of one block that a slice holds, and pairs compared at once.
 SLICE, AT_ONCE = 4096, 1 << 16
 
@@ -111,11 +112,14 @@ def describe(frequent: pd.DataFrame, shingle_words: int, percent: int) -> Callab
         order = np.lexsort((hashes, np.where(last[places] == hashes, counts[places], 0)))
         # two sets that share `percent` of their union share as much of each, so miss at most the rest
         prefix = hashes[order[:size - -(-percent * size // 100) + 1]]
-        ranges = np.bincount((hashes >> np.uint64(59)).astype(np.int64), minlength=RANGES)
-        sketch = parity(hashes, BITS).tobytes() + np.minimum(ranges, 255).astype(np.uint8).tobytes()
+        ranges = np.bincount((hashes >> np.uint64(57)).astype(np.int64), minlength=SKETCH)
+        short = b""
+        if size < LARGE:
+            short, ranges = parity(hashes, 4 * SKETCH).tobytes(), ranges.reshape(-1, 2).sum(1)
+        sketch = short + np.minimum(ranges, 255).astype(np.uint8).tobytes()
         return (size, xxh3_128_digest(hashes.tobytes()),
                 xxh3_128_digest(prefix.tobytes() + size.to_bytes(8, "little")),
-                prefix.view(np.int64), sketch, parity(hashes, max(BITS, 1 << size.bit_length())).tobytes())
+                prefix.view(np.int64), sketch, parity(hashes, max(512, 1 << size.bit_length())).tobytes())
 
     return described
 
@@ -125,6 +129,23 @@ def most_apart(sizes: np.ndarray, percent: int) -> np.ndarray:
     return sizes - 2 * -(-percent * sizes // (100 + percent))
 
 
+def sketched_apart(sketches: np.ndarray, large: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """How many shingles only one set of a pair has, at least, by the sketches of some sets."""
+    odd = np.ascontiguousarray(sketches[:, :SKETCH // 2]).view(np.uint64)
+    fine = sketches.astype(np.int16)
+    coarse = np.where(large[:, None], fine.reshape(-1, SKETCH // 2, 2).sum(2), fine[:, SKETCH // 2:])
+
+    def apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        found = np.abs(coarse[a] - coarse[b]).sum(1)
+        small, both = ~large[a] & ~large[b], large[a] & large[b]
+        bits = np.bitwise_count(odd[a[small]] ^ odd[b[small]]).sum(1, dtype=np.int64)
+        found[small] = np.maximum(found[small], bits)
+        found[both] = np.abs(fine[a[both]] - fine[b[both]]).sum(1)
+        return found
+
+    return apart
+
+
 def near_pairs(percent: int, every: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Pairs of groups in a partition's blocks that may hold linked sets.
 
@@ -139,9 +160,8 @@ def near_pairs(percent: int, every: bool) -> Callable[[Iterator[pd.DataFrame]],
         place, n, component, reach, own = (
             rows[c].to_numpy(np.int64) for c in ("place", "n", "component", "reach", "own"))
         crossing = keys[:, 1] != keys[:, 2]  # two slices meet: pairs inside one are compared elsewhere
-        sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(-1, BITS // 8 + RANGES)
-        odd = np.ascontiguousarray(sketches[:, :BITS // 8]).view(np.uint64)
-        ranges = sketches[:, BITS // 8:].astype(np.int16)
+        sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(-1, SKETCH)
+        apart = sketched_apart(sketches, n >= LARGE)
         before, after = np.ones(len(rows), bool), np.ones(len(rows), bool)
         found, left, step = [], np.arange(len(rows)), 0
         while len(left):
@@ -157,9 +177,7 @@ def near_pairs(percent: int, every: bool) -> Callable[[Iterator[pd.DataFrame]],
             for start in range(0, len(left), AT_ONCE):
                 a = left[start:start + AT_ONCE][wanted[start:start + AT_ONCE]]
                 b = a + step
-                apart = np.maximum(np.bitwise_count(odd[a] ^ odd[b]).sum(1, dtype=np.int64),
-                                   np.abs(ranges[a] - ranges[b]).sum(1))
-                near = apart <= most_apart(n[a] + n[b], percent) + reach[a] + reach[b]
+                near = apart(a, b) <= most_apart(n[a] + n[b], percent) + reach[a] + reach[b]
                 a, b = a[near], b[near]
                 after[a] = before[b] = False
                 found.append(np.stack([place[a], place[b]]))

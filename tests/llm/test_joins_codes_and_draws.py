@@ -10,6 +10,7 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,21 @@ def test_shingle_join_with_null_and_repeated_ids(spark):
         ("3", 0, "3"), ("5", 1, "5"), ("5", 48, "5"), ("5", 49, "5"), ("None", 0, "None"), ("None", 48, "5")]
 
 
+def test_sketches_never_overstate_how_far_sets_are_apart():
+    rng = np.random.default_rng(8)
+    described = jaccard_join.describe(pd.DataFrame({"shingle": np.empty(0, np.uint64), "n": []}), 3, 90)
+    words = [f"w{x}" for x in rng.integers(0, 10**6, 9000)]
+    rows = [" ".join([*words[:size], *(f"x{x}" for x in rng.integers(0, 999, size // 20))])
+            for size in (1, 3, 40, 1100, 1150, 1190, 1210, 1300, 5000, 9000)]
+    found = [described(row) for row in rows]
+    sketches = np.frombuffer(b"".join(row[4] for row in found), np.uint8).reshape(len(rows), -1)
+    apart = jaccard_join.sketched_apart(sketches, np.array([row[0] for row in found]) >= jaccard_join.LARGE)
+    a, b = np.triu_indices(len(rows), 1)
+    sets = [set(jaccard_join.shingle_hashes(row, 3).tolist()) for row in rows]
+    exact = np.array([len(sets[x] ^ sets[y]) for x, y in zip(a, b)])
+    assert (apart(a, b) <= exact).all() and (apart(a, b) > exact / 8).all()
+
+
 def test_nearest_entries_equal_a_full_search():
     rng = np.random.default_rng(5)
     for spread in (3, 1000):
