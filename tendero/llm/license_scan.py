@@ -16,10 +16,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Every statement has one of these, in lower case; other texts need no reading.
-ANCHORS = ("licen", "redistribut", "granted", "unencumbered", "commons", "gpl", "cc by", "cc-by", "cc0", "bsd",
+ANCHORS = ("licen", "redistribut", "granted", "unencumbered", "commons", "gpl", "gfdl", "cc0", "bsd",
            "apache", "cddl", "eupl", "wtfpl", "odbl", "zlib", "expat")
 #: Short names that other words contain count only where a notice may have them.
-SHORT_NAMES = r"(?:under|to|by)\W+(?:\w+\W+){0,9}?(?:mit|isc|mpl|epl|ofl|afl)\b"
+SHORT_NAMES = r"\bcc\W+(?:by|zero)\b|(?:under|to|by)\W+(?:\w+\W+){0,12}?(?:mit|isc|mpl|epl|ofl|afl)\b"
 
 #: Texts become lower-case words of a-z and 0-9 with one space between them.
 PLAIN = [
@@ -80,7 +80,7 @@ NAMES = [
     *_versioned("OFL", r"(?:sil )?open font license(?: ofl)?|(?:sil )?ofl"),
     *_versioned("BSL", r"boost software license"),
     *_versioned("Artistic", r"artistic license"),
-    *_versioned("AFL", r"academic free license(?: afl)?"),
+    *_versioned("AFL", r"academic free license(?: afl)?|afl"),
     *_versioned("ODbL", r"(?:open data commons )?open database license(?: odbl)?|odbl"),
     (r"\b(?:0bsd|bsd zero clause|zero clause bsd|bsd 0 clause)\b", "<0BSD>"),
     (r"\b(?:bsd (?:2|two) clause|(?:2|two) clause bsd|(?:simplified|free) ?bsd)\b", "<BSD-2-Clause>"),
@@ -106,7 +106,7 @@ _SOFTWARE = (r"permission is hereby granted free of charge to any person obtaini
 _ISC = (r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee "
         r"is hereby granted")
 _GNU_TEXT = (r"<((?:[AL]?GPL|GFDL)-[0-9.]+-only)> (?:[0-9]+ )?(?:february|june|november|march) [12][0-9]{3}\b"
-             r".{0,50000}?(?:end of terms and conditions"
+             r".*?(?:end of terms and conditions"
              r"(?: (?:appendix )?how to apply these terms to your new .{0,2500}?-or-later>)?"
              r"|addendum how to use this license for your documents.{0,1500}?-or-later>)")
 #: Licences by key passages of their texts, in words with names replaced; the most specific go first.
@@ -116,10 +116,10 @@ PASSAGES = [
     ("$1", _GNU_TEXT),
     ("Apache-2.0", r"<Apache-2.0> january 2004"),
     ("CC0-1.0", r"legal code <CC0-1.0>"),
-    ("Apache-1.1", _REDISTRIBUTE + r"[^|]{0,2000}?may not be called apache"),
-    ("BSD-4-Clause", _REDISTRIBUTE + r"[^|]{0,1500}?all advertising materials mentioning features"
-                     r"[^|]{0,1500}?" + _ENDORSE),
-    ("BSD-3-Clause", _REDISTRIBUTE + r"[^|]{0,2000}?" + _ENDORSE),
+    ("Apache-1.1", _REDISTRIBUTE + r"[^|]*?may not be called apache"),
+    ("BSD-4-Clause", _REDISTRIBUTE + r"[^|]*?all advertising materials mentioning features"
+                     r"[^|]*?" + _ENDORSE),
+    ("BSD-3-Clause", _REDISTRIBUTE + r"[^|]*?" + _ENDORSE),
     ("BSD-2-Clause", _REDISTRIBUTE),
     ("MIT", _SOFTWARE + r".{0,250}?to do so subject to the following conditions"),
     ("MIT-0", _SOFTWARE + r".{0,250}?to do so(?= the software is provided)"),
@@ -143,7 +143,9 @@ _ONE = r"<[A-Za-z0-9.-]+>"
 _TERMS = r"(?: (?:the|a|an|this|its|terms?|conditions|and|of|your|choice|following|permissive|free|open|source|license)){0,8}"
 #: Words that grant something under the licences named right after them.
 NOTICE = (
-    r"(?<!\b(?:not|never|longer|not be|cannot be|should be|would be|could be|other software that is) )\b(?:"
+    r"(?<!\b(?:not|never|longer|not be|cannot be|should be|would be|could be|other software that is) )"
+    # what holds for many others is no statement of one's own
+    r"(?<!\b(?:many|most|some|several|few|other) [a-z0-9]{1,20} (?:are|were|is) )\b(?:"
     r"(?:(?:re|sub)?licensed?|licenses|released?|(?:re)?distributed?|modify|available|published|provided|covered"
     r"|offered|shared|issued|used?|dedicated|open sourced|copied|copying)(?: (?!not )[a-z0-9]+){0,6}? under"
     r"|subject to|governed by|bound by|license is|license identifier(?: is)?)"

@@ -147,6 +147,10 @@ STATED = [
      " * MIT license ([LICENSE-MIT](LICENSE-MIT))\nat your option.", ["Apache-2.0", "MIT"]),
     ("# SPDX-License-Identifier: GPL-3.0-or-later", ["GPL-3.0-or-later"]),
     ("Released under GPLv2+.", ["GPL-2.0-or-later"]), ("Released under the BSD license.", ["BSD"]),
+    ("This manual is published under the GFDL 1.3.", ["GFDL-1.3-only"]),
+    ("Published under CC Zero.", ["CC0-1.0"]), ("Released under CC\nBY 4.0.", ["CC-BY-4.0"]),
+    (BSD.format("2. " + "A long clause goes on and on. " * 400 + OWNER), ["BSD-3-Clause"]),
+    ("This article explains why many projects are released under the MIT License.", []),
     ("It is not licensed under the MIT License.", []), ("The MIT License is short, the GPL is long.", []),
 ]
 
@@ -158,6 +162,16 @@ def test_licences_in_their_usual_wording(spark):
     assert all(bool(row["licenses"]) == bool(row["sentences"]) for row in found.collect())
 
 
+def test_no_notice_is_passed_over_unread(spark):
+    names = ["the GNU GPL", "AGPL", "LGPL", "GFDL", "CC BY", "cc-by-sa", "CC\tZERO", "CC0", "Apache", "MPL", "EPL",
+             "EUPL", "CDDL", "OFL", "ODbL", "AFL", "0BSD", "BSD", "MIT", "Expat", "ISC", "zlib", "WTFPL",
+             "Creative\nCommons Zero", "either of the terms of your choice of the following MIT"]
+    found = documents(spark, [f"Published under {name} 2" for name in names]).select(
+        license_scan.may_state(F.col("text")).alias("read"),
+        F.size(license_scan.statements(F.col("text"))).alias("n"))
+    assert found.where("read AND n > 0").count() == len(names)
+
+
 def test_empty_tables(spark):
     none = documents(spark, []).select(
         quality_rules.quality(F.col("text")), license_scan.license_scan(F.col("text")),
