@@ -340,12 +340,15 @@ class Join:
         near = self.near(pairs)
         for closest in (True, False):
             pairs = self.still_apart(near, placed)
+            if pairs.isEmpty():
+                break
             chosen = pairs
             if closest:
                 chosen = pairs.groupBy("low", "high").agg(F.min_by(F.struct("a", "b"), "least").alias("p")).select("p.*")
             more = self.compared(chosen.select("a", "b")).where("linked").select("a", "b")
-            links = links.union(more)
-            placed = self.with_components(links)
+            if not more.isEmpty():
+                links = links.union(more)
+                placed = self.with_components(links)
         return placed
 
 
