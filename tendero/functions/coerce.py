@@ -49,6 +49,17 @@ def coerce_value(raw: Column, dtype: T.DataType) -> Column:
     return raw.cast(dtype)
 
 
+def coerce_strictly(name: str, dtype: T.DataType) -> Column:
+    """The text column ``name`` converted by the rules above; a value that does
+    not convert raises."""
+    raw = F.col(name)
+    if isinstance(dtype, T.StringType):
+        return raw
+    value = F.when(~_missing(raw), coerce_value(raw, dtype))
+    refused = F.raise_error(F.concat(F.lit(f"{name}: not a {dtype.simpleString()}: "), raw)).cast(dtype)
+    return F.when(~_missing(raw) & value.isNull(), refused).otherwise(value)
+
+
 def coerce_types(df: DataFrame, spec: TableSpec) -> DataFrame:
     """The table's columns (text in ``df``) in declared types, plus
     ``fallidas``: columns whose non-empty value did not convert."""

@@ -436,6 +436,13 @@ def extract_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging_csv.export_tables(ex.frames(), fresh_dir(spark, "extracto"))
 
 
+def extract_and_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair users, stage the whole shop as CSV, load the staged files and report."""
+    tables = _shop_tables(spark, tables_dir) | {"llamadas": _t(spark, tables_dir, "llamadas")}
+    return extract.extract_and_load(spark, tables, fresh_dir(spark, "staged"),
+                                    fresh_dir(spark, "tienda")).report
+
+
 # --- landed API responses --------------------------------------------------
 
 def failed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,15 +56,23 @@ def stage_counts(named: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     return reduce(DataFrame.unionByName, [row_count(df, name) for name, df in named])
 
 
+def fingerprint(cols: Sequence[str]) -> list[Column]:
+    """A row's 128-bit digest as `__high` and `__low`: equal rows share it, nulls included."""
+    # the hash passes over nulls, so each value comes with whether it is one
+    parts = [x for c in cols for x in (F.col(c).isNull(), F.col(c))]
+    return [F.xxhash64(*parts).alias("__high"), F.xxhash64(F.lit("low"), *reversed(parts)).alias("__low")]
+
+
 def repeated_keys(df: DataFrame, name: str) -> DataFrame:
     """(tabla, filas, claves, claves_repetidas, filas_repetidas) of a table.
 
-    Rows are first grouped on all columns (copies collapse map-side, however
-    many there are), then on the first column; the final counts come from
-    those groups.
+    Rows are first grouped on the key and a fingerprint of all columns (copies
+    collapse map-side, however many there are, and long texts stay where they
+    are), then on the key; the final counts come from those groups.
     """
     key = df.columns[0]
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    distinct_rows = (df.select(F.col(key), *fingerprint(df.columns))
+                     .groupBy(key, "__high", "__low").agg(F.count(F.lit(1)).alias("__n")))
     per_key = distinct_rows.groupBy(key).agg(F.sum("__n").alias("n"),
                                              F.count(F.lit(1)).alias("d"))
     return per_key.agg(

@@ -1,13 +1,17 @@
-"""A linked sample of the shop: sampled users, their first orders, those
-orders' lines, and one page of products and of categories."""
+"""Extracts of the shop: a linked sample (sampled users, their first orders,
+those orders' lines, one page of products and of categories), and the whole
+run from raw tables through staged files to loaded tables."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tendero.operators import subset
+from tendero.operators import integrity, subset
+from tendero.plans import load, repair
+from tendero.schema import STORED
+from tendero.sources import staging_csv
 
 
 @dataclass
@@ -48,3 +52,27 @@ def extract_subset(usuarios: DataFrame, pedidos: DataFrame, detalle: DataFrame,
                    detalle_pedido=lines.select(*detalle.columns),
                    productos=subset.page(productos, "producto_id", product_page),
                    categorias=subset.page(categorias, "categoria_id", category_page))
+
+
+def extract_all(tables: dict[str, DataFrame]) -> Extract:
+    """Repaired users, the orders of known users, those orders' lines, and all
+    products and categories; repeated rows stay."""
+    orders = integrity.orders_with_user(tables["pedidos"], tables["usuarios"])
+    return Extract(usuarios=repair.repair_users(tables["usuarios"], tables["llamadas"]).users,
+                   pedidos=orders,
+                   detalle_pedido=integrity.filter_by_parent(tables["detalle_pedido"], orders, "pedido_id"),
+                   productos=tables["productos"], categorias=tables["categorias"])
+
+
+def extract_and_load(spark: SparkSession, tables: dict[str, DataFrame], staged_root: str,
+                     target_root: str) -> load.LoadResult:
+    """Repair users, stage the whole shop as CSV under ``staged_root`` and load
+    the staged files, not the extract, into the stored tables at ``target_root``.
+
+    Staged text has no empty strings: they load as null. Running it again on
+    the same tables stages the same rows and inserts none.
+    """
+    for name, rows in extract_all(tables).frames().items():
+        staging_csv.write_csv(rows, f"{staged_root}/{name}")
+    staged = {s.name: staging_csv.read_csv(spark, f"{staged_root}/{s.name}", s.schema) for s in STORED}
+    return load.load_all(spark, staged, target_root)
