@@ -1,11 +1,16 @@
-"""Licence statements in texts: notices, and the passages that licences consist of.
+"""Licence statements in texts, by known sentences and the order they come in.
 
 Texts are read as plain words, so that line breaks, comment signs and quotes
-don't matter. Every name of a licence becomes its SPDX identifier. A name counts
-where a notice grants something under it, whoever the subject is and whatever
-follows; a mere mention doesn't. Licence texts are recognised by key passages,
-whose owners' names may vary. A notice that gives no version states the
-licence's family, such as `GPL` or `BSD`.
+don't matter, and every name of a licence becomes its SPDX identifier. Then
+
+1. each known licence sentence becomes its identifier, whatever owner or
+   product it names, and each notice that grants something under licences
+   becomes their names; a mere mention doesn't count;
+2. ordered rules turn sequences of these identifiers into licences, the most
+   specific first. Any text may stand between two sentences.
+
+A notice that gives no version states the licence's family, such as `GPL` or
+`BSD`.
 """
 
 from __future__ import annotations
@@ -98,45 +103,54 @@ NAMES = [
     (r"\.(?=-o|>)", ".0"),
 ]
 
-_REDISTRIBUTE = (r"redistribution and use (?:of this software )?in source and binary forms with or without "
-                 r"modification (?:are|is) permitted provided that the following conditions are met")
-_ENDORSE = r"be used to endorse or promote products derived from"
-_SOFTWARE = (r"permission is hereby granted free of charge to any person obtaining a copy of this software and "
-             r"associated documentation files? the software to deal in the software without restriction")
 _ISC = (r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee "
         r"is hereby granted")
-_GNU_TEXT = (r"<((?:[AL]?GPL|GFDL)-[0-9.]+-only)> (?:[0-9]+ )?(?:february|june|november|march) [12][0-9]{3}\b"
-             r".*?(?:end of terms and conditions"
-             r"(?: (?:appendix )?how to apply these terms to your new .{0,2500}?-or-later>)?"
-             r"|addendum how to use this license for your documents.{0,1500}?-or-later>)")
-#: Licences by key passages of their texts, in words with names replaced; the most specific go first.
-PASSAGES = [
-    # the whole texts name further licences and end with a notice to copy
-    ("LGPL-3.0-only", r"<LGPL-3.0-only> 29 june 2007"),
-    ("$1", _GNU_TEXT),
-    ("Apache-2.0", r"<Apache-2.0> january 2004"),
-    ("CC0-1.0", r"legal code <CC0-1.0>"),
-    ("Apache-1.1", _REDISTRIBUTE + r"[^|]*?may not be called apache"),
-    ("BSD-4-Clause", _REDISTRIBUTE + r"[^|]*?all advertising materials mentioning features"
-                     r"[^|]*?" + _ENDORSE),
-    ("BSD-3-Clause", _REDISTRIBUTE + r"[^|]*?" + _ENDORSE),
-    ("BSD-2-Clause", _REDISTRIBUTE),
-    ("MIT", _SOFTWARE + r".{0,250}?to do so subject to the following conditions"),
-    ("MIT-0", _SOFTWARE + r".{0,250}?to do so(?= the software is provided)"),
-    ("BSL-1.0", r"permission is hereby granted free of charge to any person or organization obtaining a copy of "
-                r"the software and accompanying documentation covered by this license"),
-    ("ISC", _ISC + r" provided that the above copyright notice and this permission notice appear in all copies"),
-    ("0BSD", _ISC + r"(?! provided)"),
-    ("Zlib", r"permission is granted to anyone to use this software for any purpose including commercial "
-             r"applications and to alter it and redistribute it freely"),
-    ("HPND-sell-variant", r"permission to use copy modify distribute and sell this software and its documentation "
-                          r"for any purpose is hereby granted"),
-    ("PostgreSQL", r"permission to use copy modify and distribute this software and its documentation for any "
-                   r"purpose without fee and without a written agreement is hereby granted"),
-    ("HPND", r"permission to use copy modify and distribute this software and its documentation for any purpose "
-             r"(?:and )?(?:without fee )?is hereby granted"),
-    ("PSF-2.0", r"this license agreement is between the python software foundation"),
-    ("Unlicense", r"this is free and unencumbered software released into the public domain"),
+#: Known sentences, or the part that tells them, in words with names replaced; the first that fits counts.
+SENTENCES = [
+    ("title LGPL-3.0-only", r"<LGPL-3.0-only> 29 june 2007"),
+    ("gnu-title $1", r"<((?:[AL]?GPL|GFDL)-[0-9.]+-only)> (?:[0-9]+ )?(?:february|june|november|march) [12][0-9]{3}\b"),
+    ("gnu-end", r"end of terms and conditions|addendum how to use this license for your documents"),
+    ("title Apache-2.0", r"<Apache-2.0> january 2004"),
+    ("title CC0-1.0", r"legal code <CC0-1.0>"),
+    ("bsd-grant", r"redistribution and use (?:of this software )?in source and binary forms with or without "
+                  r"modification (?:are|is) permitted provided that the following conditions are met"),
+    ("bsd-advertising", r"all advertising materials mentioning features"),
+    ("bsd-endorsement", r"be used to endorse or promote products derived from"),
+    ("apache-name", r"may not be called apache"),
+    ("bsd-disclaimer", r"\bthis software is provided\b"),
+    ("mit-grant", r"permission is hereby granted free of charge to any person obtaining a copy of this software and "
+                  r"associated documentation files? the software to deal in the software without restriction"),
+    ("mit-conditions", r"to do so subject to the following conditions"),
+    ("mit-no-conditions", r"to do so(?= the software is provided)"),
+    ("only BSL-1.0", r"permission is hereby granted free of charge to any person or organization obtaining a copy of "
+                     r"the software and accompanying documentation covered by this license"),
+    ("only ISC", _ISC + r" provided that the above copyright notice and this permission notice appear in all copies"),
+    ("only 0BSD", _ISC + r"(?! provided)"),
+    ("only Zlib", r"permission is granted to anyone to use this software for any purpose including commercial "
+                  r"applications and to alter it and redistribute it freely"),
+    ("only HPND-sell-variant", r"permission to use copy modify distribute and sell this software and its "
+                               r"documentation for any purpose is hereby granted"),
+    ("only PostgreSQL", r"permission to use copy modify and distribute this software and its documentation for any "
+                        r"purpose without fee and without a written agreement is hereby granted"),
+    ("only HPND", r"permission to use copy modify and distribute this software and its documentation for any purpose "
+                  r"(?:and )?(?:without fee )?is hereby granted"),
+    ("only PSF-2.0", r"this license agreement is between the python software foundation"),
+    ("only Unlicense", r"this is free and unencumbered software released into the public domain"),
+]
+
+#: What may stand between a permission and the clause that tells its licence.
+_CLAUSES = r"(?:\[bsd-(?:advertising|endorsement)\]|<[^>]+>)*?"
+#: Sequences of identifiers that make up a licence's text, in this order.
+RULES = [
+    # these texts end with a notice to copy, which says nothing about themselves
+    ("$1", r"\[gnu-title ([^\]]+)\](?:(?!\[gnu-title).)*?\[gnu-end\](?:<[^>]+-or-later>)?"),
+    ("$1", r"\[(?:title|only) ([^\]]+)\]"),
+    ("Apache-1.1", rf"\[bsd-grant\]{_CLAUSES}\[apache-name\]"),
+    ("BSD-4-Clause", rf"\[bsd-grant\]{_CLAUSES}\[bsd-advertising\]{_CLAUSES}\[bsd-endorsement\]"),
+    ("BSD-3-Clause", rf"\[bsd-grant\]{_CLAUSES}\[bsd-endorsement\]"),
+    ("BSD-2-Clause", r"\[bsd-grant\]"),
+    ("MIT", r"\[mit-grant\]\[mit-conditions\]"),
+    ("MIT-0", r"\[mit-grant\]\[mit-no-conditions\]"),
 ]
 
 _ONE = r"<[A-Za-z0-9.-]+>"
@@ -159,21 +173,20 @@ def replaced(text: Column, changes: list[tuple[str, str]]) -> Column:
     return reduce(lambda done, change: F.regexp_replace(done, *map(F.lit, change)), changes, text)
 
 
+def sentence_ids(text: Column) -> Column:
+    """A text's known sentences as `[identifier]` and its notices' licences as `<SPDX>`, in order."""
+    named = replaced(F.lower(text), PLAIN + NAMES)
+    marked = replaced(named, [(words, f"[{name}]") for name, words in SENTENCES])
+    found = F.regexp_extract_all(marked, F.lit(rf"\[[^\]]+\]|{NOTICE}"), F.lit(0))
+    return F.flatten(F.transform(found, lambda x: F.regexp_extract_all(x, F.lit(r"\[[^\]]+\]|<[^>]+>"), F.lit(0))))
+
+
 def statements(text: Column) -> Column:
     """The licences of a text's passages and notices, as `<SPDX>-text` and `<SPDX>-notice`."""
-    named = replaced(F.lower(text), PLAIN + NAMES)
-    # conditions end where the disclaimer starts
-    marked = replaced(named, [(r"\bthis software is provided\b", "|"),
-                              *((words, f"[{name}]") for name, words in PASSAGES)])
-
-    def found(words: Column) -> Column:
-        notices = F.array_join(F.regexp_extract_all(words, F.lit(NOTICE), F.lit(0)), " ")
-        return F.concat(
-            F.transform(F.regexp_extract_all(words, F.lit(r"\[([^\]]+)\]")), lambda x: F.concat(x, F.lit("-text"))),
-            F.transform(F.regexp_extract_all(notices, F.lit("<([^>]+)>")), lambda x: F.concat(x, F.lit("-notice"))))
-
-    # a one-element array gives the words a name, so that they are made once
-    return F.array_distinct(F.transform(F.array(marked), found)[0])
+    ruled = replaced(F.array_join(sentence_ids(text), ""), [(ids, f"{{{name}}}") for name, ids in RULES])
+    stated = F.regexp_extract_all(ruled, F.lit(r"\{[^}]+\}|<[^>]+>"), F.lit(0))
+    return F.array_distinct(F.transform(stated, lambda x: F.concat(
+        F.regexp_replace(x, r"[{}<>]", ""), F.when(F.startswith(x, F.lit("{")), "-text").otherwise("-notice"))))
 
 
 def may_state(text: Column) -> Column:

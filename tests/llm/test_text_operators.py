@@ -125,6 +125,10 @@ GNU = """ * This program is free software; you can redistribute it and/or modify
  * This program is distributed in the hope that it will be useful,
  * but WITHOUT ANY WARRANTY; without even the implied warranty of
  * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+and associated documentation files (the "Software"), to deal in the Software without restriction{}, and to
+permit persons to whom the Software is furnished to do so, subject to the following conditions:
+THE SOFTWARE IS PROVIDED "AS IS"."""
 STATED = [
     ("This project is licensed under the MIT License.", ["MIT"]),
     ("Widgets is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.", ["MIT"]),
@@ -150,6 +154,13 @@ STATED = [
     ("This manual is published under the GFDL 1.3.", ["GFDL-1.3-only"]),
     ("Published under CC Zero.", ["CC0-1.0"]), ("Released under CC\nBY 4.0.", ["CC-BY-4.0"]),
     (BSD.format("2. " + "A long clause goes on and on. " * 400 + OWNER), ["BSD-3-Clause"]),
+    # a licence's own sentences, with any text between them
+    (MIT.format(" " + "and so on " * 60), ["MIT"]), (MIT.format(""), ["MIT"]),
+    (MIT.format("").replace(", subject to the following conditions:", "."), ["MIT-0"]),
+    (BSD.format("3. All advertising materials mentioning features must say so.\n" + OWNER), ["BSD-4-Clause"]),
+    ("GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\nTerms. Works under the LGPL are others.\nEND OF TERMS AND "
+     "CONDITIONS\nHow to Apply These Terms to Your New Programs\n" + GNU.format("", "2"), ["GPL-2.0-only"]),
+    ("Neither name may be used to endorse or promote products derived from this.", []),
     ("This article explains why many projects are released under the MIT License.", []),
     ("It is not licensed under the MIT License.", []), ("The MIT License is short, the GPL is long.", []),
 ]
@@ -162,6 +173,12 @@ def test_licences_in_their_usual_wording(spark):
     assert all(bool(row["licenses"]) == bool(row["sentences"]) for row in found.collect())
 
 
+def test_sentences_become_identifiers_in_their_order(spark):
+    text = BSD.format(OWNER) + "\nThe manual is licensed under the MIT License."
+    found = documents(spark, [text]).select(license_scan.sentence_ids(F.col("text")).alias("ids"))
+    assert found.first()["ids"] == ["[bsd-grant]", "[bsd-endorsement]", "[bsd-disclaimer]", "<MIT>"]
+
+
 def test_no_notice_is_passed_over_unread(spark):
     names = ["the GNU GPL", "AGPL", "LGPL", "GFDL", "CC BY", "cc-by-sa", "CC\tZERO", "CC0", "Apache", "MPL", "EPL",
              "EUPL", "CDDL", "OFL", "ODbL", "AFL", "0BSD", "BSD", "MIT", "Expat", "ISC", "zlib", "WTFPL",
