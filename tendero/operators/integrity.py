@@ -76,11 +76,10 @@ def order_reconciliation(pedidos: DataFrame, detalle: DataFrame) -> DataFrame:
     """Orders whose subtotal isn't exactly the sum of their lines' subtotals.
 
     One row per distinct order and subtotal; copies of a line count once. An
-    order without lines has a sum of 0. Lines are moved by order first, so that
-    leaving out copies and adding up need no further shuffle.
+    order without lines has a sum of 0. Copies are left out before any line is
+    moved, so that an order with very many of them costs no more than others.
     """
-    sums = (detalle.select("pedido_id", "detalle_id", "subtotal").repartition("pedido_id")
-            .groupBy("pedido_id", "detalle_id").agg(F.first("subtotal").alias("s"))
+    sums = (detalle.groupBy("pedido_id", "detalle_id").agg(F.first("subtotal").alias("s"))
             .groupBy("pedido_id").agg(F.count(F.lit(1)).alias("n"), F.sum("s").alias("s")))
     total = F.coalesce("s", F.lit(0)).cast("decimal(20,2)")
     return (pedidos.select("pedido_id", "subtotal").distinct().join(sums, "pedido_id", "left")

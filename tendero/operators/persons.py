@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tendero.functions.text import normalize_email
 from tendero.operators.components import smallest_reachable
+from tendero.session import stored
 
 
 def persons(usuarios: DataFrame) -> DataFrame:
@@ -19,7 +20,8 @@ def persons(usuarios: DataFrame) -> DataFrame:
     known = usuarios.where(F.col("usuario_id").isNotNull())
     emails = (known.select("usuario_id", normalize_email("email").alias("email"))
               .where("email != ''").distinct())
-    lowest = emails.groupBy("email").agg(F.min("usuario_id").alias("menor"))
+    # stored, so that the accounts of a very common e-mail can be split over tasks
+    lowest = stored(emails.groupBy("email").agg(F.min("usuario_id").alias("menor")), "lowest-accounts")
     roots = smallest_reachable(emails.join(lowest, "email").select("usuario_id", "menor"))
     return (known.select("usuario_id").distinct()
             .join(roots.toDF("usuario_id", "raiz"), "usuario_id", "left")
