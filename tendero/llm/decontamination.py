@@ -64,14 +64,14 @@ def winnowed(text_words: Column, gram: int, window: int) -> Column:
 def hit_contexts(text_words: Column, gram: int, window: int) -> Column:
     """For each place whose hash winnowing keeps: the hash, the place, and the words around.
 
-    `before` has the up to `window - 1` words before the run, nearest first,
+    `reach` is the window, `before` has the up to `window - 1` words before the run, nearest first,
     `inside` the run and `after` as many words after it.
     """
     def around(own: Column, hashes: Column, kept: Column) -> Column:
         def context(at: Column) -> Column:
             reach, after = F.least(at, F.lit(window - 1)), at + gram
             return F.struct(
-                hashes[at].alias("hash"), at.alias("at"),
+                hashes[at].alias("hash"), at.alias("at"), F.lit(window).alias("reach"),
                 F.transform(places(reach), lambda i: own[at - i - 1]).alias("before"),
                 F.transform(places(F.lit(gram)), lambda i: own[at + i]).alias("inside"),
                 F.transform(places(F.least(F.size(own) - after, F.lit(window - 1))),
@@ -90,26 +90,36 @@ def shared_start(left: Column, right: Column) -> Column:
     return F.when(differs > 0, differs - 1).otherwise(F.size(left)).cast("int")
 
 
-def shared_spans(docs: DataFrame, items: DataFrame, gram: int, window: int) -> DataFrame:
-    """Spans of `gram + window - 1` words or more that documents share with items.
+def shared_spans(docs: DataFrame, items: DataFrame, short: list[int]) -> DataFrame:
+    """Spans that documents share with items: `SPAN` words or more, or whole shorter items.
 
-    Both have `id` and `words`. Returns `id`, `item_id`, and the `first` and
-    `last` word of what is shared around a common fingerprint.
+    Both have `id` and `words`; `short` has the lengths of shorter items. Returns
+    `id`, `item_id`, and the `first` and `last` word of what is shared around a
+    common fingerprint. Places of an item with equal words around them count
+    once, so a phrase that item and document repeat doesn't multiply.
     """
-    marks = items.select(F.col("id").alias("item_id"),
-                         F.explode(hit_contexts(F.col("words"), gram, window)).alias("b"))
-    marks = stored(marks, "benchmark-marks")
-    prints = docs.select("id", F.explode(winnowed(F.col("words"), gram, window)).alias("hash"))
+    text_words = F.col("words")
+    kinds = [(GRAM, WINDOW), *((length, 1) for length in short)]
+    own_kind = [F.when(F.size("words") == gram if window == 1 else F.size("words") >= SPAN,
+                       hit_contexts(text_words, gram, window)) for gram, window in kinds]
+    marks = items.select(F.col("id").alias("item_id"), F.explode(F.flatten(F.array_compact(F.array(*own_kind))))
+                         .alias("b")).select("item_id", F.col("b").dropFields("at").alias("b"))
+    marks = stored(marks.distinct(), "benchmark-marks")
+    prints = docs.select("id", F.explode(F.flatten(F.array(
+        *(winnowed(text_words, *kind) for kind in kinds)))).alias("hash"))
     met = prints.join(marks.select(F.col("b.hash").alias("hash")), "hash", "left_semi")
     # stored, so that the planner knows how few they are before it moves any text
     touched = docs.join(stored(met.select("id").distinct(), "touched"), "id", "left_semi")
-    hits = (touched.select("id", F.explode(hit_contexts(F.col("words"), gram, window)).alias("d"))
-            .join(marks, F.expr("d.hash = b.hash AND d.inside = b.inside")))
+    hits = (touched.select("id", F.explode(F.flatten(F.array(
+        *(hit_contexts(text_words, *kind) for kind in kinds)))).alias("d"))
+        .join(marks, F.expr("d.hash = b.hash AND d.inside = b.inside AND d.reach = b.reach")))
     before, after = shared_start(F.col("d.before"), F.col("b.before")), shared_start(
         F.col("d.after"), F.col("b.after"))
+    gram = F.size("d.inside")
     return hits.select("id", "item_id", (F.col("d.at") - before).alias("first"),
-                       (F.col("d.at") + gram - 1 + after).alias("last")).where(
-        F.col("last") - F.col("first") + 1 >= gram + window - 1)
+                       (F.col("d.at") + gram - 1 + after).alias("last"),
+                       (gram + F.col("d.reach") - 1).alias("least")).where(
+        "last - first + 1 >= least").drop("least")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
@@ -126,11 +136,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     docs = docs.select(F.col(key).alias("id"), words(F.col(text)).alias("words"))
     items = benchmark.select(F.col(item).cast("string").alias("id"),
                              words(F.col("text")).alias("words")).where("size(words) > 0")
-    spans = shared_spans(docs, items.where(F.size("words") >= SPAN), GRAM, WINDOW)
-    short = items.where(F.size("words") < SPAN)
-    for (length,) in short.select(F.size("words")).distinct().collect():  # at most 12 lengths
-        spans = spans.union(shared_spans(docs, short.where(F.size("words") == length), length, 1))
-    spans = stored(spans.distinct(), "shared-spans")
+    short = items.select(F.size("words").alias("n")).where(F.col("n") < SPAN).distinct()
+    lengths = sorted(row["n"] for row in short.collect())  # at most 12
+    spans = stored(shared_spans(docs, items, lengths).distinct(), "shared-spans")
     hit = (spans.select("id", F.explode(F.sequence("first", "last")).alias("at")).distinct()
            .groupBy("id").agg(F.count("*").alias("n_hit")))
     found = (spans.select("id", "item_id").distinct()

@@ -122,7 +122,8 @@ def near_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     masks = [int(np.uint64(a | b).view(np.int64)) for a, b in combinations(bands, 2)]
     keyed = fingerprints.select("fp", F.posexplode(F.array(
         *(F.col("fp").bitwiseAND(F.lit(mask)) for mask in masks))).alias("bands", "key"))
-    shared = keyed.groupBy("bands", "key").count().where("count > 1")
+    # stored, so that the rows of a large block can be split over tasks
+    shared = stored(keyed.groupBy("bands", "key").count().where("count > 1"), "shared-blocks")
     own = F.pmod(F.xxhash64("fp"), "slices")
     tiles = (keyed.join(shared, ["bands", "key"])
              .withColumn("slices", F.ceil(F.col("count") / SLICE))
@@ -149,7 +150,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     roots = smallest_reachable(near_links(distinct, radius))
     placed = distinct.join(roots, distinct.fp == roots.node, "left").select(
         "fp", "first", F.coalesce("root", "fp").alias("root"))
-    least = placed.groupBy("root").agg(F.min("first").alias("component_id"))
+    least = stored(placed.groupBy("root").agg(F.min("first").alias("component_id")), "least-ids")
     members = stored(placed.join(least, "root").select("fp", "component_id"), "members")
     return prints.join(members, "fp").select(
         F.col("id").alias(key), F.col("fp").alias("fingerprint"), "component_id")

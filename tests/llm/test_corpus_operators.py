@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from llm.corpus import documents, prose, texts
-from tendero.llm import simhash, warc
+from tendero.llm import decontamination, simhash, warc
 from tendero.llm.decontamination import contamination
 from tendero.operators.components import smallest_reachable
 from tendero.session import fresh_dir
@@ -96,6 +96,15 @@ def test_contamination(spark):
     assert got == {at: contamination_by_hand(text, items) for at, text in enumerate(rows)}
 
 
+def test_a_phrase_that_both_repeat_does_not_multiply(spark):
+    texts_words = spark.createDataFrame([("doc", "again " * 1000), ("item", "again " * 300)], "id string, text string")
+    both = texts_words.select("id", decontamination.words(F.col("text")).alias("words"))
+    spans = decontamination.shared_spans(both.where("id = 'doc'"), both.where("id = 'item'"), short=[])
+    # places inside the item look alike; only those near its ends have fewer words around them
+    assert spans.count() <= 1000 * 2 * decontamination.WINDOW
+    assert tuple(spans.agg(F.min("first"), F.max("last")).first()) == (0, 999)
+
+
 def test_contamination_without_items(spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert contamination(documents(spark), benchmark).where("n_hit > 0").count() == 0
