@@ -54,6 +54,20 @@ def test_stream_mine_calls(spark, sf001, restart):
     _same(got, want)
 
 
+def test_stream_mine_calls_from_table_folder(spark, sf001):
+    """A table that Spark wrote is a folder of part files; later folders and files add to it."""
+    calls = spark.read.parquet(f"{sf001}/llamadas.parquet")
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    late = F.col("llamada_id") % 3 == 0
+    for name, part in (("llamadas", ~late), ("llamadas-2", late)):
+        calls.where(part).repartition(3).write.parquet(f"{src}/{name}.parquet")
+        mine_calls.first_call_mining_stream(
+            table_stream(spark, src, "llamadas"), f"{out}/log", f"{out}/progress").awaitTermination()
+    first = transcripts.first_call_per_user(calls)
+    _same(mine_calls.current_first_call_fields(spark, f"{out}/log"),
+          transcripts.mine_calls(first.select("llamada_id", "usuario_id", "transcripcion")))
+
+
 def test_stream_monthly_orders_out_of_order(spark, sf001):
     orders = spark.read.parquet(f"{sf001}/pedidos.parquet")
     lines = spark.read.parquet(f"{sf001}/detalle_pedido.parquet")
