@@ -79,6 +79,16 @@ def test_stream_monthly_orders_out_of_order(spark, sf001):
           views.monthly_orders(orders, lines))
 
 
+def test_stream_monthly_orders_from_table_folder(spark, sf001):
+    orders = spark.read.parquet(f"{sf001}/pedidos.parquet")
+    lines = spark.read.parquet(f"{sf001}/detalle_pedido.parquet")
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    orders.repartition(3).write.parquet(f"{src}/pedidos.parquet")
+    monthly_orders.monthly_orders_stream(table_stream(spark, src, "pedidos"), lines,
+                                         f"{out}/parts", f"{out}/progress").awaitTermination()
+    _same(monthly_orders.current_monthly_orders(spark, f"{out}/parts"), views.monthly_orders(orders, lines))
+
+
 @pytest.mark.parametrize("parts", [1, 3])
 def test_stream_landed_orders(spark, sf001, parts):
     responses = spark.read.parquet(f"{sf001}/respuestas_api.parquet")
