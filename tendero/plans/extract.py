@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tendero.operators import integrity, subset
 from tendero.plans import load, repair
 from tendero.schema import STORED
+from tendero.session import stored
 from tendero.sources import staging_csv
 
 
@@ -74,5 +75,7 @@ def extract_and_load(spark: SparkSession, tables: dict[str, DataFrame], staged_r
     """
     for name, rows in extract_all(tables).frames().items():
         staging_csv.write_csv(rows, f"{staged_root}/{name}")
-    staged = {s.name: staging_csv.read_csv(spark, f"{staged_root}/{s.name}", s.schema) for s in STORED}
+    # the load reads its input more than once, and text is slow to convert
+    staged = {s.name: stored(staging_csv.read_csv(spark, f"{staged_root}/{s.name}", s.schema), f"typed-{s.name}")
+              for s in STORED}
     return load.load_all(spark, staged, target_root)
