@@ -89,6 +89,28 @@ def test_stream_monthly_orders_from_table_folder(spark, sf001):
     _same(monthly_orders.current_monthly_orders(spark, f"{out}/parts"), views.monthly_orders(orders, lines))
 
 
+@pytest.mark.parametrize("without", ["pedidos", "detalle_pedido"])
+def test_stream_monthly_orders_without_rows(spark, sf001, without):
+    """No order, or none with lines, gives an empty report."""
+    tables = {name: spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("pedidos", "detalle_pedido")}
+    tables[without] = tables[without].limit(0)
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    tables["pedidos"].write.parquet(f"{src}/pedidos.parquet")
+    monthly_orders.monthly_orders_stream(table_stream(spark, src, "pedidos"), tables["detalle_pedido"],
+                                         f"{out}/parts", f"{out}/progress").awaitTermination()
+    got = monthly_orders.current_monthly_orders(spark, f"{out}/parts")
+    assert got.schema == views.monthly_orders(*tables.values()).schema and got.isEmpty()
+
+
+def test_stream_mine_calls_without_rows(spark, sf001):
+    calls = spark.read.parquet(f"{sf001}/llamadas.parquet").limit(0)
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    calls.write.parquet(f"{src}/llamadas.parquet")
+    mine_calls.first_call_mining_stream(
+        table_stream(spark, src, "llamadas"), f"{out}/log", f"{out}/progress").awaitTermination()
+    assert mine_calls.current_first_call_fields(spark, f"{out}/log").isEmpty()
+
+
 @pytest.mark.parametrize("parts", [1, 3])
 def test_stream_landed_orders(spark, sf001, parts):
     responses = spark.read.parquet(f"{sf001}/respuestas_api.parquet")
