@@ -49,7 +49,8 @@ def refresh_all(spark: SparkSession, raw: dict[str, DataFrame], target_root: str
         responses, raw["detalle_pedido"], pedidos, raw["productos"]), "detalle")
     new_calls = stored(merge.insert_ignore_landed_calls(responses, raw["llamadas"]), "llamadas")
     llamadas = raw["llamadas"].unionByName(new_calls)
-    repaired = repair.repair_users(usuarios, llamadas).users
+    # the load reads its input more than once, and mining calls takes long
+    repaired = stored(repair.repair_users(usuarios, llamadas).users, "repaired")
     tables = {
         "categorias": raw["categorias"], "productos": raw["productos"], "usuarios": repaired,
         "pedidos": pedidos,
