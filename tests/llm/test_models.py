@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pytest
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 import tendero.llm.word_scores
 from llm.corpus import documents, prose, texts
 from tendero.llm import context_tree, language_id, toxicity
-from tendero.llm.word_scores import SPELLED, TEXT_WEIGHT, word_scores
+from tendero.llm.word_scores import END, TEXT_WEIGHT, word_scores
 
 
 def test_languages_of_held_out_texts(spark):
@@ -72,6 +74,89 @@ def test_context_tree_weights_by_hand():
     assert 2 ** -float(lengths.of(np.array([7 << 16 | 7 << 8]))[0]) == pytest.approx(zero ** 8, rel=1e-5)
 
 
+def tree_bits(counts: dict[bytes, int], lengths: context_tree.CodeLengths) -> Callable[[bytes], float]:
+    """Code lengths of words by the tree's definition, one node at a time."""
+    seen, longer = Counter(), defaultdict(set)
+
+    def decisions(word: bytes) -> Iterator[tuple[bytes, int, int]]:
+        for at, byte in enumerate(word + b" "):
+            for bit in range(8):
+                yield (b" " * 7 + word[:at])[-7:], 1 << bit | byte >> 8 - bit, byte >> 7 - bit & 1
+
+    for word, c in counts.items():
+        for context, decision, one in decisions(word):
+            for depth in range(2, 8):
+                seen[context[-depth:], decision, one] += c
+                if depth < 7:
+                    longer[context[-depth:], decision].add(context[-depth - 1:])
+
+    def certain(chance: float) -> float:  # as far as a chance may be
+        return min(max(chance, 1e-12), 1 - 1e-12)
+
+    @cache
+    def chance(context: bytes, decision: int) -> float:
+        if len(context) > 2:
+            zeros, ones = seen[context, decision, 0], seen[context, decision, 1]
+            return certain((ones + chance(context[1:], decision)) / (zeros + ones + 1))
+        bit = decision.bit_length() - 1
+        mass = [0.0, 0.0]
+        for byte in range(256):
+            if 1 << bit | byte >> 8 - bit == decision:
+                mass[byte >> 7 - bit & 1] += 2 ** -float(lengths.of(context[0] << 16 | context[1] << 8 | byte))
+        return certain(mass[1] / sum(mass))
+
+    @cache
+    def own(context: bytes, decision: int) -> float:
+        zeros, ones = seen[context, decision, 0], seen[context, decision, 1]
+        if len(context) == 2:
+            one = chance(context, decision)
+            return ones * math.log(one) + zeros * math.log(1 - one)
+        one = chance(context[1:], decision)
+        return (math.lgamma(one + ones) - math.lgamma(one) + math.lgamma(1 - one + zeros)
+                - math.lgamma(1 - one) - math.lgamma(1 + zeros + ones))
+
+    @cache
+    def deep(context: bytes, decision: int) -> float:
+        return sum(own(c, decision) if len(c) == 7 else
+                   np.logaddexp(own(c, decision), deep(c, decision)) - math.log(2)
+                   for c in longer[context, decision])
+
+    def bits(word: bytes) -> float:
+        total = 0.0
+        for context, decision, one in decisions(word):
+            found = chance(context, decision)
+            for depth in range(6, 1, -1):
+                node = context[-depth:]
+                stay = 1 / (1 + np.exp(min(deep(node, decision) - own(node, decision), 700)))
+                found = stay * chance(node, decision) + (1 - stay) * found
+            total -= math.log2(found if one else 1 - found)
+        return total
+
+    return bits
+
+
+def test_long_contexts_are_weighted(spark):
+    words = {b"1abcdx": 40, b"2abcdy": 40, b"nation": 9, b"stations": 3, b"internationally": 2, b"nationwide": 0}
+    lengths = context_tree.train(spark.createDataFrame(
+        [(" ".join([word.decode()] * c),) for word, c in words.items()], "text string"))
+    expected = tree_bits(words, lengths)
+    rows = spark.createDataFrame([(at, *word) for at, word in enumerate(words.items())],
+                                 "word long, spelling binary, c long")
+    got = {r["word"]: r["bits"] for r in context_tree.word_bits(rows, spark.sparkContext.broadcast(lengths)).collect()}
+    assert [got[at] for at in range(len(words))] == pytest.approx(list(map(expected, words)), abs=1e-3)
+    # only the first byte tells whether x or y comes last
+    shallow = [float(lengths.of(context_tree.triples([word]))[:-1].sum()) for word in words]
+    assert all(got[at] < shallow[at] - 0.5 for at in (0, 1))
+
+
+def test_bytes_after_a_long_context_are_a_distribution(spark):
+    lengths = context_tree.train(spark.createDataFrame([("a station, a nation",)], "text string"))
+    found = context_tree.in_context([b"station"])[6] >> np.uint64(8) << np.uint64(8) | np.arange(256, dtype=np.uint64)
+    for n in (np.zeros(256, np.int64), np.arange(256) % 7):
+        bits = context_tree.deep_code_lengths(found, n, lengths)
+        assert np.exp2(-bits).sum() == pytest.approx(1, abs=1e-6)
+
+
 def test_word_scores(spark):
     rows = texts()
     training = [at % 3 != 1 for at in range(len(rows))]
@@ -85,14 +170,11 @@ def test_word_scores(spark):
     got = word_scores(docs, spark.sparkContext.broadcast(spelling)).collect()
     assert len(got) == len(rows)
 
+    spelled = {END if w is None else w.encode(): counts[w] for w in {*counts, *(w for own in words for w in own)}}
+    bits = cache(tree_bits(spelled, spelling))
+
     def log_share(token: str | None) -> float:
-        if token is None:
-            bits = float(spelling.of(context_tree.triples([]))[0])
-        else:
-            bits = math.ceil(spelling.of(context_tree.triples([token.encode()]))[:-1].sum(dtype=float))
-        if not counts[token]:
-            return math.log(SPELLED) - bits * math.log(2)
-        return math.log((1 - SPELLED) * counts[token] / total + SPELLED * 2.0 ** -bits)
+        return -bits(END if token is None else token.encode()) * math.log(2)
 
     for row in got:
         tokens = [*words[row["doc_id"]], None]
