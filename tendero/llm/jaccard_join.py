@@ -25,7 +25,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType, BinaryType, LongType, StructField, StructType,
@@ -237,12 +237,28 @@ class Join:
         self.blocks = self._blocks(heads)
 
     def _blocks(self, heads: DataFrame) -> DataFrame:
-        """Groups by the prefix shingles that they share with others."""
+        """Groups by the prefix shingles that they share with others.
+
+        Near copies share most of their prefixes. Of shingles that the same groups have one is
+        kept, as each would give the same pairs, and a group stays in a block only if the next
+        smaller or larger one there is near enough in size.
+        """
         tokens = (self.sets.join(heads.select(F.col("head").alias("place")), "place", "left_semi")
-                  .select("place", "n", F.explode("prefix").alias("token")))
-        shared = stored(tokens.groupBy("token").count().where("count > 1").select(
-            "token", F.ceil(F.col("count") / SLICE).alias("slices")), "shared-shingles")
-        return stored(tokens.join(shared, "token"), "blocks")
+                  .select("place", "n", F.explode("prefix").alias("token"))
+                  .where("token IS NOT NULL").repartition("token"))
+        # the groups that have a shingle, by two hashes; counting reads the same shuffle as the join below
+        own = F.xxhash64("place", "n")
+        shared = (tokens.groupBy("token").agg(F.count(F.lit(1)).alias("groups"), F.bit_xor(own).alias("mixed"),
+                                              F.bit_xor(F.xxhash64(own, F.lit(1))).alias("again"))
+                  .where("groups > 1").groupBy("groups", "mixed", "again").agg(F.min("token").alias("token"))
+                  .select("token", F.ceil(F.col("groups") / SLICE).alias("slices")))
+        # blocks of several slices are too large to be sorted in one task, and stay whole
+        sliced = F.col("slices") > 1
+        by_size = Window.partitionBy("token", F.when(sliced, F.col("place"))).orderBy("n", "place")
+        near = ((100 * F.lag("n").over(by_size) >= self.percent * F.col("n"))
+                | (100 * F.col("n") >= self.percent * F.lead("n").over(by_size)))
+        return stored(tokens.join(shared, "token").withColumn("near", sliced | near).where("near").drop("near"),
+                      "blocks")
 
     def candidates(self, groups: DataFrame | None) -> DataFrame:
         """Pairs of groups that may hold linked sets.

@@ -85,6 +85,18 @@ def test_shingle_join_with_null_and_repeated_ids(spark):
         ("3", 0, "3"), ("5", 1, "5"), ("5", 48, "5"), ("5", 49, "5"), ("None", 0, "None"), ("None", 48, "5")]
 
 
+def test_near_copies_meet_in_few_blocks_of_the_shingle_join(spark):
+    words = prose("en", 900, 81).split()
+    near = [*words[:400], "edit1", *words[400:]]
+    quoted = words[:300]  # shares shingles, but is too short to be linked
+    docs = documents(spark, [" ".join(row) for row in (words, near, quoted)]).select(F.col("doc_id").alias("id"), "text")
+    join = jaccard_join.Join(docs, 3, 90)
+    found = join.blocks.join(join.sets.select("place", "id"), "place").groupBy("token").agg(
+        F.sort_array(F.collect_list("id")).alias("ids")).collect()
+    # one block for the shingles that only the long texts have, and one for those of all three
+    assert [row["ids"] for row in found] == [[0, 1], [0, 1]]
+
+
 def test_sketches_never_overstate_how_far_sets_are_apart():
     rng = np.random.default_rng(8)
     described = jaccard_join.describe(pd.DataFrame({"shingle": np.empty(0, np.uint64), "n": []}), 3, 90)
